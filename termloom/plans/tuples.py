@@ -62,8 +62,9 @@ acc AS (SELECT f[1] AS term, CAST(f[2] AS BIGINT) AS doc_id, CAST(f[3] AS BIGINT
         FROM p1 WHERE ok)"""
 
 COLLECT_POSTING_LISTS_SQL = f"""WITH {PARSED_TUPLES_CTE},
-g AS (SELECT *, doc_id - lag(doc_id, 1, 0) OVER (PARTITION BY term ORDER BY doc_id, tf, doc_len) AS gap FROM acc)
-SELECT term, list({{'gap': gap, 'tf': tf, 'doc_len': doc_len}} ORDER BY doc_id, tf, doc_len) AS postings
+g AS (SELECT *, doc_id - lag(doc_id, 1, 0) OVER w AS gap, row_number() OVER w AS rn FROM acc
+      WINDOW w AS (PARTITION BY term ORDER BY doc_id, tf, doc_len))
+SELECT term, list({{'gap': gap, 'tf': tf, 'doc_len': doc_len}} ORDER BY rn) AS postings
 FROM g GROUP BY term"""
 
 COLLECT_POSTING_LISTS_DISTINCT_SQL = f"""WITH {PARSED_TUPLES_CTE},

@@ -75,15 +75,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_input: bool
     return spread(df) if spread_input else df
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern matching the table's files, whether it is one file or a folder of parts.
+
+    A file stream source needs a folder or a glob, so a single-file table is
+    named by a one-character class that matches only its own name.
+    """
+    path = table_path(data_dir, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a table's files as a stream: each new file is new input."""
+    """Read a table's Parquet files as a stream: each new file is new input."""
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(data_dir, name))
+        .parquet(stream_path(data_dir, name))
     )
 
 
+def read_parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+    """A folder (or glob) of Parquet files as a stream with a fixed schema."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a scan over the cores when it would run in too few tasks."""
     spark = df.sparkSession
