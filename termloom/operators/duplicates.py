@@ -95,9 +95,12 @@ def _similar_representatives(reps: DataFrame) -> DataFrame:
     return scored.where(F.col("_i") * THRESHOLD_DEN >= F.col("_u") * THRESHOLD_NUM).select("rep_a", "rep_b", "jaccard")
 
 
-def near_duplicate_pairs(docs: DataFrame) -> DataFrame:
-    """``(doc_id_a, doc_id_b, jaccard)``: every pair with shingle Jaccard >= 0.8, exactly."""
-    reps, members = _collapse_copies(shingle_sets(docs))
+def near_duplicate_pairs(sets: DataFrame) -> DataFrame:
+    """``(doc_id_a, doc_id_b, jaccard)``: every pair with shingle Jaccard >= 0.8, exactly.
+
+    ``sets`` are :func:`shingle_sets`; stage them when they are costly to recompute.
+    """
+    reps, members = _collapse_copies(sets)
     similar = _similar_representatives(reps)
     ma = members.select(F.col("rep").alias("rep_a"), F.col("doc_id").alias("x"))
     mb = members.select(F.col("rep").alias("rep_b"), F.col("doc_id").alias("y"))
@@ -133,9 +136,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     raise RuntimeError("connected components did not converge")
 
 
-def duplicate_clusters(docs: DataFrame) -> DataFrame:
-    """``(doc_id, cluster_id, cluster_size)`` for components of two or more documents."""
-    reps, members = _collapse_copies(shingle_sets(docs))
+def duplicate_clusters(sets: DataFrame) -> DataFrame:
+    """``(doc_id, cluster_id, cluster_size)`` for components of two or more documents, from :func:`shingle_sets`."""
+    reps, members = _collapse_copies(sets)
     similar = _similar_representatives(reps).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
     comp = connected_components(similar)
     rep_label = reps.select("rep", "copies").join(comp.withColumnRenamed("v", "rep"), on="rep", how="left").select(

@@ -31,6 +31,7 @@ def message_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records with doc_id, tokens, doc_len and the reject reason (null if accepted)."""
     return parse_messages(message_records(spark, data_dir))
 
 

@@ -166,14 +166,20 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.exact_duplicate_groups(P.with_tokens(tables.documents(spark, data_dir)))
 
 
+def _shingle_sets(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Each document's shingle hash set, staged: several branches read it."""
+    docs = P.with_tokens(tables.documents(spark, data_dir))
+    return stage(D.shingle_sets(docs), f"{job}/shingles")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of documents whose 5-token shingle sets have Jaccard >= 0.8."""
-    return D.near_duplicate_pairs(_tokenized(spark, data_dir, "near_duplicate_documents"))
+    return D.near_duplicate_pairs(_shingle_sets(spark, data_dir, "near_duplicate_documents"))
 
 
 def duplicate_document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the Jaccard >= 0.8 shingle graph, two or more documents each."""
-    return D.duplicate_clusters(_tokenized(spark, data_dir, "duplicate_document_clusters"))
+    return D.duplicate_clusters(_shingle_sets(spark, data_dir, "duplicate_document_clusters"))
 
 
 # ---------------------------------------------------------------- oracles

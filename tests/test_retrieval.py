@@ -91,11 +91,11 @@ def brute_pairs(docs):
 def test_near_duplicates_and_clusters_match_brute_force(spark):
     docs = make_docs()
     df = spark.createDataFrame([(d, t, len(t)) for d, t in docs], "doc_id bigint, tokens array<string>, doc_len bigint")
-    pairs = {(r.doc_id_a, r.doc_id_b): r.jaccard for r in D.near_duplicate_pairs(df).collect()}
+    pairs = {(r.doc_id_a, r.doc_id_b): r.jaccard for r in D.near_duplicate_pairs(D.shingle_sets(df)).collect()}
     want = brute_pairs(docs)
     assert pairs.keys() == want.keys()
     assert all(abs(pairs[k] - want[k]) < 1e-12 for k in want)
-    clusters = {r.doc_id: (r.cluster_id, r.cluster_size) for r in D.duplicate_clusters(df).collect()}
+    clusters = {r.doc_id: (r.cluster_id, r.cluster_size) for r in D.duplicate_clusters(D.shingle_sets(df)).collect()}
     parent = {}
 
     def find(x):
