@@ -19,24 +19,27 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("item_id", F.explode(F.array_distinct("tokens")).alias("term"))
 
 
+# Scores are summed as integers in units of 1e-12: integer addition does not
+# depend on order, so equal weight sets give equal scores on any partitioning.
+SCORE_UNITS = 1e12
+
+
 def bm25_top_k(weights: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``(item_id, rank, doc_id, score)``: the k best documents per query by summed weight.
 
-    Each score is summed in ascending order of its weights, so equal weight
-    sets give bit-equal scores and ties fall to doc_id.  The rank filter over
-    a window lets Spark keep only the top k per query inside each task before
-    the final sort.
+    Ties fall to the smaller doc_id.  The rank filter over a window lets Spark
+    keep only the top k per query inside each task before the final sort.
     """
     terms = query_terms(queries)
     hits = terms.join(weights.select("term", "doc_id", "weight"), on="term", how="inner")
     scored = hits.groupBy("item_id", "doc_id").agg(
-        F.aggregate(F.sort_array(F.collect_list("weight")), F.lit(0.0), lambda acc, x: acc + x).alias("score")
+        F.sum(F.floor(F.col("weight") * SCORE_UNITS)).alias("units")
     )
-    order = Window.partitionBy("item_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    order = Window.partitionBy("item_id").orderBy(F.col("units").desc(), F.col("doc_id").asc())
     return (
         scored.withColumn("rank", F.row_number().over(order).cast("int"))
         .where(F.col("rank") <= k)
-        .select("item_id", "rank", "doc_id", "score")
+        .select("item_id", "rank", "doc_id", (F.col("units") / SCORE_UNITS).cast("double").alias("score"))
     )
 
 

@@ -36,6 +36,21 @@ def _tokenized(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return stage(P.with_tokens(tables.documents(spark, data_dir)), f"{job}/documents")
 
 
+def _staged_index(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Postings and per-document rows from one staged table.
+
+    Each document contributes one marker row (term null) with its length and
+    one row per distinct term, so the corpus is tokenized once and both the
+    collection figures and the postings read the staged files.
+    """
+    docs = P.with_term_counts(P.with_tokens(tables.documents(spark, data_dir)))
+    marker = F.struct(F.lit(None).cast("string").alias("term"), F.lit(None).cast("bigint").alias("tf"))
+    rows = docs.select("doc_id", "doc_len", F.inline(F.concat(F.array(marker), F.col("counts"))))
+    staged = stage(rows, f"{job}/index")
+    postings = staged.where(F.col("term").isNotNull()).select("term", "doc_id", "tf", "doc_len")
+    return postings, staged.where(F.col("term").isNull()).select("doc_id", "doc_len")
+
+
 def _collection(docs: DataFrame):
     """Scalar subqueries: the number of documents and their mean token length."""
     stats = docs.select(F.struct(F.count(F.lit(1)).alias("n"), F.avg("doc_len").alias("avgdl")).alias("s"))
@@ -53,16 +68,16 @@ def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bm25_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting's BM25 weight (k1 1.2, b 0.75) from tf, length, df, N and avgdl."""
-    docs = _tokenized(spark, data_dir, "bm25_weights")
+    postings, docs = _staged_index(spark, data_dir, "bm25_weights")
     n, avgdl = _collection(docs)
-    return S.bm25_weights(P.postings_from_tokens(docs), n, avgdl)
+    return S.bm25_weights(postings, n, avgdl)
 
 
 def tf_idf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights and unit-length document vectors."""
-    docs = _tokenized(spark, data_dir, "tf_idf_vectors")
+    postings, docs = _staged_index(spark, data_dir, "tf_idf_vectors")
     n, _ = _collection(docs)
-    return S.tf_idf_vectors(P.postings_from_tokens(docs), n)
+    return S.tf_idf_vectors(postings, n)
 
 
 # ---------------------------------------------------------------- search
@@ -73,11 +88,11 @@ def bm25_search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     Only postings of terms some passage uses are weighted; document
     frequencies of those terms are still counted over the whole corpus.
     """
-    docs = _tokenized(spark, data_dir, "bm25_search_benchmark")
+    all_postings, docs = _staged_index(spark, data_dir, "bm25_search_benchmark")
     n, avgdl = _collection(docs)
     queries = _queries(spark, data_dir)
     used = Q.query_terms(queries).select("term").distinct()
-    postings = P.postings_from_tokens(docs).join(used, on="term", how="left_semi")
+    postings = all_postings.join(used, on="term", how="left_semi")
     return Q.bm25_top_k(S.bm25_weights(postings, n, avgdl), queries)
 
 
@@ -203,10 +218,10 @@ q AS (SELECT item_id, tokens FROM qt WHERE len(tokens) > 0),
 qterms AS (SELECT DISTINCT item_id, unnest(tokens) AS term FROM q)"""
 
 BM25_SEARCH_BENCHMARK_SQL = f"""WITH {_BM25_CTE}, {_QUERY_CTE},
-sc AS (SELECT item_id, doc_id, list_sum(list(weight ORDER BY weight)) AS score
+sc AS (SELECT item_id, doc_id, sum(floor(weight * 1e12)::BIGINT) AS units
        FROM qterms JOIN bw USING (term) GROUP BY item_id, doc_id),
-r AS (SELECT *, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank FROM sc)
-SELECT item_id, rank, doc_id, score FROM r WHERE rank <= 10"""
+r AS (SELECT *, (row_number() OVER (PARTITION BY item_id ORDER BY units DESC, doc_id))::INTEGER AS rank FROM sc)
+SELECT item_id, rank, doc_id, (units / 1e12)::DOUBLE AS score FROM r WHERE rank <= 10"""
 
 TF_IDF_VECTORS_SQL = f"""WITH {DOC_TOKENS_CTE},
 cs AS (SELECT count(*)::DOUBLE AS n FROM docs),
