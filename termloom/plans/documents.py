@@ -103,9 +103,9 @@ def document_partitioned_posting_lists(spark: SparkSession, data_dir: str) -> Da
 
 def term_partitioned_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings routed by term and sorted by (term, doc_id) within each partition."""
-    postings = document_postings(spark, data_dir)
-    n = spark.sparkContext.defaultParallelism
-    return postings.repartition(n, "term").sortWithinPartitions("term", "doc_id")
+    # Hash routing on term over spark.sql.shuffle.partitions; AQE may merge
+    # small partitions but never splits a term across two.
+    return document_postings(spark, data_dir).repartition("term").sortWithinPartitions("term", "doc_id")
 
 
 def vbyte_index_size(spark: SparkSession, data_dir: str) -> DataFrame:
