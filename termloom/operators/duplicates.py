@@ -21,8 +21,13 @@ its lineage with a reliable checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from termloom.functions.text import normalized_text
 from termloom.session import checkpoint_root
 
 SHINGLE = 5
@@ -32,34 +37,76 @@ THRESHOLD_DEN = 5
 
 
 def _fingerprint(arr: Column) -> Column:
-    return F.sha2(F.array_join(F.transform(arr, lambda x: x.cast("string")), " "), 256)
+    """Identity of a sorted hash set: its size and two independent hashes of it."""
+    return F.struct(F.size(arr).alias("n"), F.xxhash64(arr).alias("h1"), F.hash(arr).alias("h2"))
 
 
-def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``(doc_id, group_id, group_size)`` for documents whose token lists occur more than once."""
-    keyed = docs.where(F.size("tokens") > 0).select("doc_id", F.sha2(F.array_join("tokens", " "), 256).alias("key"))
+def exact_duplicate_groups(keyed: DataFrame) -> DataFrame:
+    """``(doc_id, group_id, group_size)`` for documents whose ``key`` occurs more than once.
+
+    Group figures are aggregates joined back on the key; a group of copies
+    holding a third of all documents is one skewed join key, which AQE splits,
+    never one collected list.
+    """
     groups = keyed.groupBy("key").agg(
         F.min("doc_id").alias("group_id"), F.count(F.lit(1)).cast("bigint").alias("group_size")
     ).where(F.col("group_size") >= 2)
     return keyed.join(groups, on="key").select("doc_id", "group_id", "group_size")
 
 
+def token_sequence_key(text: Column) -> Column:
+    """SHA-256 of a text's token list joined by single spaces; null when it has no token.
+
+    Equal keys mean equal token lists (same tokens, order and repeats).
+    """
+    spaced = F.trim(F.regexp_replace(normalized_text(text), r"[ \t\n\r\f]+", " "))
+    return F.when(spaced != "", F.sha2(spaced, 256))
+
+
+# Odd 64-bit multipliers that mix the token hashes of one shingle (a
+# polynomial rolling hash modulo 2**64); MIX[j] weighs the j-th token.
+MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)
+# Seed that keeps the single shingle of a short document apart from full shingles.
+SHORT_SEED = 0x27D4EB2F165667C5
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _shingle_hashes(token_lists: pd.Series) -> pd.Series:
+    """Sorted distinct 64-bit hashes of each token list's 5-token shingles."""
+    width = SHINGLE
+    mix = np.array(MIX[:width], dtype=np.uint64)
+    out = []
+    for toks in token_lists:
+        n = 0 if toks is None else len(toks)
+        if n == 0:
+            out.append(np.empty(0, dtype=np.int64))
+            continue
+        h = np.fromiter((xxhash.xxh64_intdigest(t) for t in toks), dtype=np.uint64, count=n)
+        if n >= width:
+            acc = np.zeros(n - width + 1, dtype=np.uint64)
+            for j in range(width):
+                acc = acc * np.uint64(31) + h[j:n - width + 1 + j] * mix[j]
+        else:
+            acc = np.array([np.uint64(SHORT_SEED)], dtype=np.uint64)
+            for j in range(n):
+                acc = acc * np.uint64(31) + h[j:j + 1] * mix[j]
+        out.append(np.unique(acc.view(np.int64)))
+    return pd.Series(out)
+
+
 def shingle_sets(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """``(doc_id, shingles array<bigint>, k)``: sorted distinct shingle hashes of each document.
 
-    A shingle is ``width`` consecutive tokens; a document shorter than that
-    has one shingle of all its tokens and one without tokens has none.
+    A shingle is 5 consecutive tokens; a document shorter than that has one
+    shingle of all its tokens and one without tokens has none.  Hashing runs
+    in an Arrow-batched Pandas UDF (vectorized rolling hash per document):
+    Spark has no sliding-window hash, and per-element SQL lambdas are far
+    slower.  Everything around it stays in Spark.
     """
-    n = F.size("tokens")
-    runs = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - width, F.lit(0))),
-        lambda i: F.xxhash64(F.array_join(F.slice("tokens", i + 1, width), " ")),
-    )
-    whole = F.array(F.xxhash64(F.array_join("tokens", " ")))
-    sets = docs.where(n > 0).select(
-        "doc_id", F.sort_array(F.array_distinct(F.when(n >= width, runs).otherwise(whole))).alias("shingles")
-    )
-    return sets.withColumn("k", F.size("shingles").cast("bigint"))
+    if width != SHINGLE:
+        raise ValueError(f"shingles are {SHINGLE} tokens wide")
+    sets = docs.select("doc_id", _shingle_hashes("tokens").alias("shingles"))
+    return sets.withColumn("k", F.size("shingles").cast("bigint")).where(F.col("k") > 0)
 
 
 def _collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -15,10 +15,24 @@ from pyspark.sql import functions as F
 from termloom.functions.text import tokens as tokens_expr
 
 
+def with_columns_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add computed columns that later filters cannot copy.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, substituting the expression, so a costly expression (the
+    tokenizer) would run twice: once in the filter, once in the projection.
+    Generated columns are a barrier to that rewrite, so the columns come out
+    of a one-row ``inline_outer`` and are computed exactly once.
+    """
+    keep = [c for c in df.columns if c not in exprs]
+    row = F.array(F.struct(*[e.alias(name) for name, e in exprs.items()]))
+    return df.select(*keep, F.inline_outer(row))
+
+
 def with_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``tokens`` and ``doc_len`` and drop the text."""
     return (
-        docs.withColumn("tokens", tokens_expr(text))
+        with_columns_once(docs, tokens=tokens_expr(text))
         .withColumn("doc_len", F.size("tokens").cast("bigint"))
         .drop(text)
     )

@@ -128,7 +128,8 @@ def frequent_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
         lambda i: F.concat(F.element_at("tokens", i), F.lit(" "), F.element_at("tokens", i + 1)),
     )
-    bigrams = docs.where(n >= 2).select("doc_id", pairs.alias("tokens"), (n - 1).alias("doc_len"))
+    # Documents under two tokens get a null pair list and no postings.
+    bigrams = docs.select("doc_id", F.when(n >= 2, pairs).alias("tokens"), (n - 1).alias("doc_len"))
     per_doc = P.postings_from_tokens(bigrams)
     agg = per_doc.groupBy("term").agg(
         F.count(F.lit(1)).cast("bigint").alias("doc_freq"), F.sum("tf").cast("bigint").alias("coll_freq")
@@ -178,7 +179,12 @@ def approx_term_document_frequencies(spark: SparkSession, data_dir: str) -> Data
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose token lists occur more than once, grouped under the smallest doc_id."""
-    return D.exact_duplicate_groups(P.with_tokens(tables.documents(spark, data_dir)))
+    docs = tables.documents(spark, data_dir)
+    keyed = docs.select("doc_id", D.token_sequence_key(F.col("text")).alias("key"))
+    # Staged: the key is read by the group aggregate and by the join back.
+    # Token-free documents (null key) are dropped from the staged table.
+    staged = stage(keyed, "exact_duplicate_documents/keys").where(F.col("key").isNotNull())
+    return D.exact_duplicate_groups(staged)
 
 
 def _shingle_sets(spark: SparkSession, data_dir: str, job: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.text import tokens
-from termloom.sources.tables import MESSAGES_SCHEMA
+from termloom.operators.postings import with_columns_once
 
 RECORD_KEY = ["msg_partition", "msg_offset"]
 
@@ -34,8 +34,7 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``doc_id, tokens, doc_len, reason``; reason is null for accepted records."""
-    toks = tokens("value")
-    parsed = messages.withColumn("_all", toks)
+    parsed = with_columns_once(messages, _all=tokens("value"))
     first = F.get(F.col("_all"), 0)
     n = F.size("_all")
     doc_id = F.when(first.rlike("^[0-9]+$"), first.try_cast("bigint"))
@@ -132,9 +131,3 @@ def publish_messages(values: DataFrame, servers: str, topic: str) -> None:
         .save()
     )
 
-
-__all__ = [
-    "MESSAGES_SCHEMA", "RECORD_KEY", "distinct_records", "parse_messages", "accepted_documents",
-    "rejected_records", "parse_id_prefixed", "from_kafka", "read_message_stream",
-    "read_message_snapshot", "publish_messages",
-]

@@ -110,5 +110,7 @@ def test_near_duplicates_and_clusters_match_brute_force(spark):
         comps.setdefault(find(v), []).append(v)
     expect = {v: (min(c), len(c)) for c in comps.values() if len(c) >= 2 for v in c}
     assert clusters == expect
-    exact_groups = {r.doc_id: (r.group_id, r.group_size) for r in D.exact_duplicate_groups(df).collect()}
+    texts = spark.createDataFrame([(d, " ".join(t)) for d, t in docs], "doc_id bigint, text string")
+    keyed = texts.select("doc_id", D.token_sequence_key(texts["text"]).alias("key")).where("key IS NOT NULL")
+    exact_groups = {r.doc_id: (r.group_id, r.group_size) for r in D.exact_duplicate_groups(keyed).collect()}
     assert exact_groups == {1: (1, 3), 2: (1, 3), 9: (1, 3), 6: (6, 2), 7: (6, 2)}
