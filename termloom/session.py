@@ -53,19 +53,19 @@ def local_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for staged tables and checkpoints.
 
-    Raises if the session names none: jobs that stage data must not guess a
-    machine-local folder.
+    ``spark.checkpoint.dir`` when the session names it (or a checkpoint folder
+    set on the context); otherwise a folder under ``spark.sql.warehouse.dir``,
+    which a cluster keeps on shared storage.  The context's checkpoint folder
+    is set to the same place when it is unset, for ``DataFrame.checkpoint``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "so staged tables and stream checkpoints survive executor loss"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_{WORK_SUBDIR}_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
