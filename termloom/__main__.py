@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from termloom.sources import sinks
 
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName(f"termloom-{args.job}")
     if args.master:
         builder = builder.master(args.master)
@@ -70,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
         sinks.write_collection_stats(df, args.out)
     else:
         sinks.write_table(df, args.out)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
