@@ -95,3 +95,17 @@ def test_text_file_reader_numbers_lines(spark):
     assert rows[("one.txt", 1)] == "first\r" and rows[("one.txt", 3)] == "" and rows[("one.txt", 4)] == "fourth"
     assert all(rows[("two.txt", i)] == f"line {i}" for i in range(1, 2001))
     assert len(rows) == 2004
+
+
+def test_read_lines_and_id_corpus(spark):
+    from termloom.sources.corpus import read_id_corpus, read_lines
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "ids.txt"), "wb") as f:
+        f.write(b"-7 To be\r\n\n42\n1.5 x\n9 Be quick!\n")
+    assert [r.text for r in read_lines(spark, folder).collect()] == ["-7 To be\r", "", "42", "1.5 x", "9 Be quick!"]
+    got = {r.value: (r.doc_id, r.tokens, r.reason) for r in read_id_corpus(spark, folder).collect()}
+    assert got["-7 To be"] == (-7, ["to", "be"], None)
+    assert got[""][2] == "bad_id" and got["1.5 x"][2] == "bad_id"
+    assert got["42"] == (42, [], None)
+    assert got["9 Be quick!"] == (9, ["be", "quick"], None)
