@@ -69,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
         sinks.write_posting_lists(df, args.out)
     elif args.format == "lines" and {"name", "total_docs", "avgdl"} <= set(df.columns):
         sinks.write_collection_stats(df, args.out)
+    elif "shard" in df.columns:
+        sinks.write_table(df, args.out, partition_by=("shard",))
     else:
         sinks.write_table(df, args.out)
     if existing is None:

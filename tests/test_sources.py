@@ -109,3 +109,21 @@ def test_read_lines_and_id_corpus(spark):
     assert got[""][2] == "bad_id" and got["1.5 x"][2] == "bad_id"
     assert got["42"] == (42, [], None)
     assert got["9 Be quick!"] == (9, ["be", "quick"], None)
+
+
+def test_text_file_offsets_keep_the_byte_order_mark(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = {
+        "a.txt": b"\xef\xbb\xbfHello\r\nw\xc3\xb6rld\n",
+        "b.txt": b"\xef\xbb\xbfno final newline",
+        "c.txt": b"plain\nlast",
+    }
+    for name, data in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    lines = read_text_corpus(spark, folder)
+    offsets = {(os.path.basename(r.path), r.line_no): (r.text, r.line_start) for r in line_byte_offsets(lines).collect()}
+    assert offsets[("a.txt", 1)] == ("﻿Hello\r", 0)
+    assert offsets[("a.txt", 2)] == ("wörld", 10)
+    assert offsets[("b.txt", 1)] == ("﻿no final newline", 0)
+    assert offsets[("c.txt", 1)] == ("plain", 0) and offsets[("c.txt", 2)] == ("last", 6)
