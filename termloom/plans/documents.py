@@ -197,6 +197,22 @@ def top_terms_by_doc_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def posting_list_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms bucketed by list length in powers of two, for sizing shards and spotting hot lists.
+
+    Bucket b holds the terms whose document frequency lies in [2**b, 2**(b+1)),
+    found by integer comparisons (no floating logarithm): terms, their postings
+    and the longest list in the bucket.
+    """
+    df = P.document_frequencies(document_postings(spark, data_dir))
+    bucket = F.expr("size(filter(sequence(1, 62), k -> doc_freq >= shiftleft(1L, k)))")
+    return df.groupBy(bucket.cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_terms"),
+        F.sum("doc_freq").cast("bigint").alias("n_postings"),
+        F.max("doc_freq").cast("bigint").alias("max_doc_freq"),
+    ).withColumn("min_doc_freq", F.expr("shiftleft(1L, bucket)"))
+
+
 # ---------------------------------------------------------------- raw lines
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,3 +360,10 @@ r AS (SELECT ({RAW_LEN_EXPR})::BIGINT AS raw_len FROM clean)
 SELECT 'DocInfo' AS name, count(*)::BIGINT AS total_docs, sum(raw_len)::BIGINT AS total_len,
        (sum(raw_len) // count(*))::BIGINT AS avgdl
 FROM r HAVING count(*) > 0"""
+
+POSTING_LIST_SIZE_HISTOGRAM_SQL = f"""WITH {DOC_TOKENS_CTE},
+f AS (SELECT term, count(*)::BIGINT AS doc_freq FROM tf GROUP BY term),
+b AS (SELECT *, len(list_filter(range(1, 63), lambda k: doc_freq >= (1::BIGINT << k)))::INTEGER AS bucket FROM f)
+SELECT bucket, count(*)::BIGINT AS n_terms, sum(doc_freq)::BIGINT AS n_postings, max(doc_freq)::BIGINT AS max_doc_freq,
+       (1::BIGINT << bucket) AS min_doc_freq
+FROM b GROUP BY bucket"""
