@@ -54,10 +54,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted_documents(parsed: DataFrame) -> DataFrame:
+    """Parsed records that became documents, without the reason column."""
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
+    """``(msg_partition, msg_offset, value, reason)`` of records that cannot become documents."""
     return parsed.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "value", "reason")
 
 

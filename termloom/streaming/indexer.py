@@ -42,8 +42,15 @@ REJECT_COLUMNS = "msg_partition int, msg_offset bigint, value string, reason str
 FORMS = ("documents", "postings", "occurrences", "tuple_lines", "occurrence_lines")
 
 
-def _parsed_records(messages: DataFrame, id_rule: str) -> DataFrame:
-    records = distinct_records(messages)
+def _parsed_records(messages: DataFrame, id_rule: str, dedup_within: str | None = None) -> DataFrame:
+    if dedup_within is None:
+        records = distinct_records(messages)
+    else:
+        # Copies arrive within the given delay of each other: the dedup state
+        # expires with the watermark instead of growing with every record.
+        records = messages.withWatermark("ts", dedup_within).dropDuplicatesWithinWatermark(
+            ["msg_partition", "msg_offset"]
+        )
     if id_rule == "token":
         return parse_messages(records)
     if id_rule == "prefix":
@@ -61,6 +68,7 @@ def stage_messages(
     checkpoint: str,
     form: str = "postings",
     id_rule: str = "token",
+    dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Index a message stream into ``out_dir/<form>``, rejects into ``out_dir/rejects``.
 
@@ -69,10 +77,14 @@ def stage_messages(
     ``tuple_lines`` / ``occurrence_lines`` (the same as ``(term,doc_id,tf,doc_len)``
     text lines).  ``id_rule`` is ``token`` (the id is the first token) or
     ``prefix`` (the id is the first white-space field).
+
+    Redelivered copies of a record are collapsed with state kept for every
+    record key.  ``dedup_within`` (e.g. ``"6 hours"``) bounds that state when
+    copies are known to arrive within that event-time delay of each other.
     """
     if form not in FORMS:
         raise ValueError(f"unknown form {form!r}")
-    parsed = _parsed_records(messages, id_rule)
+    parsed = _parsed_records(messages, id_rule, dedup_within)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = accepted_documents(batch).select("msg_partition", "msg_offset", "ts", "doc_id", "tokens", "doc_len")

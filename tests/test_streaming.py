@@ -107,3 +107,15 @@ def test_document_stream_equals_batch(spark):
     I.stage_document_postings(read_parquet_stream(spark, folder, "doc_id bigint, text string"), f"{work}/p", f"{work}/ck")
     got = Counter(tuple(r) for r in I.read_file_sink(spark, f"{work}/p", "term string, doc_id bigint, tf bigint, doc_len bigint").collect())
     assert got == Counter({("a", 1, 2, 3): 1, ("b", 1, 1, 3): 1, ("b", 3, 1, 2): 1, ("c", 3, 1, 2): 1, ("a", 5, 2, 2): 1})
+
+
+def test_bounded_dedup_collapses_copies_within_the_delay(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    now = time.time() - 100
+    write_messages(folder, "a.parquet", BATCH_1, now)
+    write_messages(folder, "b.parquet", BATCH_2, now + 1)
+    stream = read_parquet_stream(spark, folder, MESSAGES_SCHEMA)
+    I.stage_messages(stream, f"{work}/out", f"{work}/ck", form="tuple_lines", dedup_within="1 hour")
+    got = Counter(tuple(r) for r in I.staged_tuple_lines(spark, f"{work}/out").collect())
+    assert got[("to", 9, 2, 6)] == 1 and got[("be", 10, 1, 2)] == 1
