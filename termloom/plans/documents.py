@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.encoding import posting_list_line, vbyte_length
-from termloom.functions.text import raw_length, strip_trailing_cr, tokens
+from termloom.functions.text import raw_length, strip_trailing_cr, token_count, tokens
 from termloom.operators import lists as L
 from termloom.operators import postings as P
 from termloom.operators.ordered import previous_value
@@ -46,7 +46,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count; null text gives null."""
     docs = tables.read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return docs.select("doc_id", F.size(tokens("text")).cast("bigint").alias("doc_len"))
+    return docs.select("doc_id", token_count("text").alias("doc_len"))
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +129,7 @@ def vbyte_index_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token length minus the previous document's (doc_id order)."""
-    docs = tables.documents(spark, data_dir).select(
-        "doc_id", F.size(tokens("text")).cast("bigint").alias("doc_len")
-    )
+    docs = tables.documents(spark, data_dir).select("doc_id", token_count("text").alias("doc_len"))
     with_prev = previous_value(docs, [], "doc_id", "doc_len", "_prev_len", BLOCK_SIZE)
     return with_prev.select(
         "doc_id", "doc_len",
@@ -174,9 +172,7 @@ def vocabulary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_stats_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language as stored: document count, total and mean token length."""
-    docs = tables.documents(spark, data_dir, extra=("lang",)).select(
-        "lang", F.size(tokens("text")).cast("bigint").alias("doc_len")
-    )
+    docs = tables.documents(spark, data_dir, extra=("lang",)).select("lang", token_count("text").alias("doc_len"))
     return length_stats_by(docs, "lang")
 
 
