@@ -19,6 +19,7 @@ from termloom.operators import postings as P
 from termloom.operators.ordered import previous_value
 from termloom.operators.stats import collection_stats, length_stats_by
 from termloom.sources import tables
+from termloom.sources.staging import stage
 
 # Block of doc_ids for lists and ordered scans.
 BLOCK_SIZE = L.DEFAULT_BLOCK_SIZE
@@ -73,8 +74,13 @@ def posting_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_gap_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-encoded postings as flat rows, for terms too large for one list."""
-    return L.flat_gap_postings(document_postings(spark, data_dir), block_size=BLOCK_SIZE)
+    """Gap-encoded postings as flat rows, for terms too large for one list.
+
+    The blocked scan reads the postings twice (rows and block summary), so
+    they are staged once instead of tokenizing the corpus twice.
+    """
+    postings = stage(document_postings(spark, data_dir), "flat_gap_postings/postings")
+    return L.flat_gap_postings(postings, block_size=BLOCK_SIZE)
 
 
 def string_order_posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +116,8 @@ def term_partitioned_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vbyte_index_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes each term's gap-encoded list takes in variable-byte encoding."""
-    flat = L.flat_gap_postings(document_postings(spark, data_dir), block_size=BLOCK_SIZE)
+    postings = stage(document_postings(spark, data_dir), "vbyte_index_size/postings")
+    flat = L.flat_gap_postings(postings, block_size=BLOCK_SIZE)
     sized = flat.select(
         "term",
         vbyte_length("gap").alias("id_b"),
