@@ -136,7 +136,11 @@ def vbyte_index_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token length minus the previous document's (doc_id order)."""
-    docs = tables.documents(spark, data_dir).select("doc_id", token_count("text").alias("doc_len"))
+    # Staged: the blocked scan reads the (small) lengths twice.
+    docs = stage(
+        tables.documents(spark, data_dir).select("doc_id", token_count("text").alias("doc_len")),
+        "length_deltas/lengths",
+    )
     with_prev = previous_value(docs, [], "doc_id", "doc_len", "_prev_len", BLOCK_SIZE)
     return with_prev.select(
         "doc_id", "doc_len",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.ordered import exclusive_running, previous_value
 from termloom.sources import tables
+from termloom.sources.staging import stage
 from termloom.sources.messages import (
     RECORD_KEY,
     accepted_documents,
@@ -48,7 +49,11 @@ def message_snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_length_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted record's doc_len minus the previous accepted record's in its partition."""
-    docs = accepted_documents(parsed_records(spark, data_dir)).select(*RECORD_KEY, "doc_id", "doc_len")
+    # Staged: the blocked scan reads the (small) lengths twice.
+    docs = stage(
+        accepted_documents(parsed_records(spark, data_dir)).select(*RECORD_KEY, "doc_id", "doc_len"),
+        "message_length_deltas/lengths",
+    )
     with_prev = previous_value(docs, ["msg_partition"], "msg_offset", "doc_len", "_prev", OFFSET_BLOCK)
     return with_prev.select(
         *RECORD_KEY, "doc_id", "doc_len",
