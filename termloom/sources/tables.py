@@ -100,12 +100,16 @@ def read_parquet_stream(spark: SparkSession, path: str, schema, max_files_per_tr
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan over the cores when it would run in too few tasks."""
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    """Round-robin a scan over the cores when it would run in too few tasks.
+
+    Sessions without a local SparkContext (Spark Connect) keep the scan as is.
+    """
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(want) if have < want else df
 
 
 def documents(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
