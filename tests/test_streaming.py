@@ -119,3 +119,37 @@ def test_bounded_dedup_collapses_copies_within_the_delay(spark):
     I.stage_messages(stream, f"{work}/out", f"{work}/ck", form="tuple_lines", dedup_within="1 hour")
     got = Counter(tuple(r) for r in I.staged_tuple_lines(spark, f"{work}/out").collect())
     assert got[("to", 9, 2, 6)] == 1 and got[("be", 10, 1, 2)] == 1
+
+
+def _decode(postings):
+    ids, total = [], 0
+    for p in postings:
+        total += p.gap
+        ids.append(total)
+    return ids
+
+
+def test_unfixed_window_jobs_hold_valid_lists(spark):
+    from compare import data_dir
+    from termloom.plans import messages, streams
+    from termloom.operators.postings import postings_from_tokens
+    from termloom.sources.messages import accepted_documents
+
+    folder = data_dir("sf0.001")
+    batch = postings_from_tokens(
+        accepted_documents(messages.parsed_records(spark, folder)).select("doc_id", "tokens", "doc_len")
+    )
+    known = Counter((r.term, r.doc_id) for r in batch.collect())
+    for job in (streams.event_time_posting_lists_late_drop, streams.processing_time_posting_lists):
+        rows = job(spark, folder).collect()
+        assert rows, job.__name__
+        seen = Counter()
+        for r in rows:
+            assert (r.window_end - r.window_start).total_seconds() == 60
+            assert r.window_start.second == 0 and r.window_start.microsecond == 0
+            ids = _decode(r.postings)
+            assert ids == sorted(ids)
+            for i in ids:
+                assert (r.term, i) in known
+                seen[(r.term, i)] += 1
+        assert sum(seen.values()) <= sum(known.values())
