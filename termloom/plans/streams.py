@@ -60,14 +60,14 @@ def stream_documents_term_frequencies(spark: SparkSession, data_dir: str) -> Dat
     """Postings appended per micro-batch of the document stream; the final output equals the batch postings."""
     work = new_work_dir(spark, "stream_documents_term_frequencies")
     I.stage_document_postings(_documents(spark, data_dir), f"{work}/postings", f"{work}/checkpoint")
-    return I.read_file_sink(spark, f"{work}/postings", "term string, doc_id bigint, tf bigint, doc_len bigint")
+    return I.staged_document_postings(spark, f"{work}/postings")
 
 
 def stream_documents_posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings staged from the document stream, then complete gap-encoded lists, written as text."""
     work = new_work_dir(spark, "stream_documents_posting_lists")
     I.stage_document_postings(_documents(spark, data_dir), f"{work}/postings", f"{work}/checkpoint")
-    postings = I.read_file_sink(spark, f"{work}/postings", "term string, doc_id bigint, tf bigint, doc_len bigint")
+    postings = I.staged_document_postings(spark, f"{work}/postings")
     lists = L.gap_encoded_lists(postings)
     write_posting_lists(lists, f"{work}/lists")
     return lists
@@ -82,7 +82,11 @@ def event_time_windows_documents(spark: SparkSession, data_dir: str) -> DataFram
     """
     work = new_work_dir(spark, "event_time_windows_documents")
     stamp = F.timestamp_seconds(F.unix_timestamp(F.lit(DOCUMENT_EPOCH)) + F.col("doc_id"))
-    A.event_time_lists(_documents(spark, data_dir), f"{work}/windows", f"{work}/checkpoint", stamp)
+    # The table's file arrives as one micro-batch in few partitions: spread it.
+    A.event_time_lists(
+        _documents(spark, data_dir), f"{work}/windows", f"{work}/checkpoint", stamp,
+        spread_to=spark.sparkContext.defaultParallelism,
+    )
     schema = "window_start timestamp, window_end timestamp, term string, postings array<struct<doc_id:bigint,tf:bigint,doc_len:bigint>>"
     emitted = I.read_file_sink(spark, f"{work}/windows", schema)
     closed_until = emitted.agg(F.max("window_end")).scalar()

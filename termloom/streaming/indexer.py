@@ -26,6 +26,7 @@ from termloom.sources.messages import (
     parse_messages,
     rejected_records,
 )
+from termloom.sources.tables import spread
 from termloom.sources.tuples import accepted_tuples
 from termloom.streaming.runner import (
     for_each_batch,
@@ -123,15 +124,22 @@ def staged_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stage_document_postings(documents: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Postings of a ``(doc_id, text)`` document stream into a Parquet file sink at ``out_dir``."""
-    postings = term_frequencies(documents)
-    writer = (
-        postings.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return run_until_available_done(writer)
+    """Postings of a ``(doc_id, text)`` document stream, one folder per micro-batch under ``out_dir``.
+
+    Each micro-batch is spread over the cores when it arrives in too few
+    partitions (a single large file is one task), then tokenized.  A batch
+    replayed after a restart replaces its own folder, so no posting is
+    emitted twice.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(term_frequencies(spread(batch)), out_dir, batch_id)
+
+    return for_each_batch(documents, handle, checkpoint)
+
+
+def staged_document_postings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(term, doc_id, tf, doc_len)`` written by :func:`stage_document_postings`."""
+    return read_batches(spark, out_dir, "term string, doc_id bigint, tf bigint, doc_len bigint").drop("batch_id")
 
 
 def read_file_sink(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:

@@ -105,7 +105,7 @@ def test_document_stream_equals_batch(spark):
     stream = read_parquet_stream(spark, folder, "doc_id bigint, text string")
     I.stage_document_postings(stream, f"{work}/p", f"{work}/ck")
     I.stage_document_postings(read_parquet_stream(spark, folder, "doc_id bigint, text string"), f"{work}/p", f"{work}/ck")
-    got = Counter(tuple(r) for r in I.read_file_sink(spark, f"{work}/p", "term string, doc_id bigint, tf bigint, doc_len bigint").collect())
+    got = Counter(tuple(r) for r in I.staged_document_postings(spark, f"{work}/p").collect())
     assert got == Counter({("a", 1, 2, 3): 1, ("b", 1, 1, 3): 1, ("b", 3, 1, 2): 1, ("c", 3, 1, 2): 1, ("a", 5, 2, 2): 1})
 
 
