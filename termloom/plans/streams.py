@@ -42,6 +42,18 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table_stream(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _write_lines_once(lists: DataFrame, work: str) -> DataFrame:
+    """Stage the lists, write their text lines from the staged copy, return the staged lists.
+
+    The lists are built once; both the text output and the returned frame
+    read the staged table.
+    """
+    lists.write.mode("overwrite").parquet(f"{work}/lists_table")
+    staged = lists.sparkSession.read.parquet(f"{work}/lists_table")
+    write_posting_lists(staged, f"{work}/lists")
+    return staged
+
+
 def _stage(spark: SparkSession, data_dir: str, job: str, form: str, id_rule: str = "token") -> str:
     work = new_work_dir(spark, job)
     I.stage_messages(_messages(spark, data_dir), f"{work}/out", f"{work}/checkpoint", form=form, id_rule=id_rule)
@@ -68,9 +80,7 @@ def stream_documents_posting_lists(spark: SparkSession, data_dir: str) -> DataFr
     work = new_work_dir(spark, "stream_documents_posting_lists")
     I.stage_document_postings(_documents(spark, data_dir), f"{work}/postings", f"{work}/checkpoint")
     postings = I.staged_document_postings(spark, f"{work}/postings")
-    lists = L.gap_encoded_lists(postings)
-    write_posting_lists(lists, f"{work}/lists")
-    return lists
+    return _write_lines_once(L.gap_encoded_lists(postings), work)
 
 
 def event_time_windows_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,18 +129,14 @@ def index_id_prefixed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_messages_to_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings staged from the stream, then one gap-encoded list per term, written as text."""
     work = _stage(spark, data_dir, "index_messages_to_lists", "postings")
-    lists = L.gap_encoded_lists(I.staged_postings(spark, f"{work}/out"))
-    write_posting_lists(lists, f"{work}/lists")
-    return lists
+    return _write_lines_once(L.gap_encoded_lists(I.staged_postings(spark, f"{work}/out")), work)
 
 
 def windowed_index_string_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-stream lists from per-occurrence tuples, ordered by doc_id as text."""
     work = _stage(spark, data_dir, "windowed_index_string_order", "occurrences")
     occurrences = I.staged_postings(spark, f"{work}/out", "occurrences")
-    lists = L.string_order_lists(occurrences)
-    write_posting_lists(lists, f"{work}/lists")
-    return lists
+    return _write_lines_once(L.string_order_lists(occurrences), work)
 
 
 def event_time_posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +210,7 @@ def upsert_message_index(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _stage(spark, data_dir, "upsert_message_index", "documents")
     current = _current_documents(I.staged_documents(spark, f"{work}/out"))
     postings = postings_from_tokens(current.select("doc_id", "tokens", "doc_len"))
-    lists = L.gap_encoded_lists(postings)
-    write_posting_lists(lists, f"{work}/lists")
+    lists = _write_lines_once(L.gap_encoded_lists(postings), work)
     return lists.select("term", F.size("postings").cast("bigint").alias("doc_freq"), "postings")
 
 
