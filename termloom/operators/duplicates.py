@@ -163,10 +163,12 @@ def near_duplicate_pairs(sets: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(v, label)``: each vertex of ``(a, b)`` edges labelled with the smallest vertex of its component."""
+    checkpoint_root(edges.sparkSession)
+    # Every round joins the edges: checkpoint them once so the rounds do not
+    # recompute whatever produced them.
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    checkpoint_root(edges.sparkSession)
+    ).checkpoint()
     labels = both.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.min("src")).alias("label"))
     labels = labels.checkpoint()
     for _ in range(max_rounds):
