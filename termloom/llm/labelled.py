@@ -28,4 +28,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, limit: int
         .orderBy(F.xxhash64("_id"), "_id").limit(limit)
     )
     # At most `limit` rows of two numbers, so every scan task can hold them.
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")
+    texts = docs.select("doc_id", "text")
+    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")
