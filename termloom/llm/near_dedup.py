@@ -14,9 +14,12 @@ connected component of linked documents is one group of near copies.
 3. **Hubs.**  Each bucket compares its members with one hub, the member that
    meets most others over all its buckets.  A large group of near copies is
    joined by as many comparisons as it has members.
-4. **The rest.**  Buckets that still hold several components compare, by
-   signature, members of different components in blocks of bounded size; only
-   promising pairs leave the block.  Nothing is capped or dropped.
+4. **The rest.**  Buckets that still hold several components compare members
+   of different components in blocks of bounded size, first by signature and
+   then by the smallest 512 shingle hashes, which for most texts is the whole
+   set.  Only pairs that pass both leave the block, so a large group of texts
+   that are alike but not alike enough costs no rows.  Nothing is capped or
+   dropped.
 5. Every link is confirmed on the full shingle sets.
 """
 
@@ -40,6 +43,9 @@ COORDS = BANDS * ROWS
 #: Equal sketch bytes that a pair must show before its full sets are compared.  At the
 #: threshold 96 of 128 are expected; fewer than 70 has a probability of about 1 in 10 million.
 LEAST_EQUAL = 70
+#: Smallest shingle hashes kept of a text for step 4, and the similarity that longer texts must show in them:
+#: five standard deviations below the threshold.
+LOWEST, LOWEST_SIMILARITY = 512, 0.65
 #: Members compared in one block of a bucket, and links checked against one copy of a hub's text.
 BLOCK, CHUNK = 1024, 256
 
@@ -151,57 +157,78 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
             .sortWithinPartitions("hub", "chunk", "role").mapInArrow(_confirm, "a binary, b binary"))
 
 
+def _lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        low = [np.sort(((shingle_set(t) * _SCATTER) >> np.uint64(32)).astype(np.uint32))[:LOWEST].tobytes() for t in utf8(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(low, pa.binary())], ["set_key", "low"])
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two lists of lowest hashes allow the sets to be linked; exact while both lists are complete."""
+    whole = len(a) < LOWEST and len(b) < LOWEST
+    if not whole:  # beyond the shorter list's end nothing is known of its text
+        end = min(x[-1] for x in (a, b) if len(x) == LOWEST)
+        a, b = a[:np.searchsorted(a, end, "right")], b[:np.searchsorted(b, end, "right")]
+    if not len(a) or not len(b):
+        return False
+    at = np.searchsorted(a, b)
+    at[at == len(a)] = 0
+    common = int(np.count_nonzero(a[at] == b))
+    return common + whole >= (0.75 if whole else LOWEST_SIMILARITY) * (len(a) + len(b) - common)
+
+
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by block: yields pairs of different components whose sketches agree enough."""
-    def compare(rows: list) -> tuple[list, list]:
+    """Rows sorted by block: yields pairs of different components that are alike."""
+    def compare(rows: list) -> pa.RecordBatch:
         labels = np.unique([r[2] for r in rows], return_inverse=True)[1]
-        order = np.argsort(labels == np.bincount(labels).argmax(), kind="stable")
-        few = int(np.count_nonzero(labels != np.bincount(labels).argmax()))
-        labels = labels[order]
-        keys = [rows[i][1] for i in order]
-        size = np.array([rows[i][3] for i in order], dtype=np.int64)
-        side = np.array([rows[i][5] for i in order])
-        marks = np.frombuffer(b"".join(rows[i][4] for i in order), dtype=np.uint8).reshape(-1, COORDS)
+        largest = np.bincount(labels).argmax()
+        order = np.argsort(labels == largest, kind="stable")  # its members come last and need no look at each other
+        few, labels, rows = int(np.count_nonzero(labels != largest)), labels[order], [rows[i] for i in order]
+        size, part = np.array([r[3] for r in rows], dtype=np.int64), np.array([r[6] for r in rows])
+        marks = np.frombuffer(b"".join(r[4] for r in rows), dtype=np.uint8).reshape(-1, COORDS)
+        low = [np.frombuffer(r[5], dtype=np.uint32) for r in rows]
+        across = rows[0][0][1] != rows[0][0][2]
         a, b = [], []
-        for i in range(few):  # the largest component comes last; its own pairs need no look
-            rest = slice(i + 1, None)
-            fits = (labels[rest] != labels[i]) & (100 * np.minimum(size[rest], size[i]) >= 75 * np.maximum(size[rest], size[i]))
-            if rows[0][0][1] != rows[0][0][2]:
-                fits &= side[rest] != side[i]
-            at = np.flatnonzero(fits) + i + 1
+        for i in range(few):
+            fits = (labels != labels[i]) & (100 * np.minimum(size, size[i]) >= 75 * np.maximum(size, size[i]))
+            fits[:i] = False
+            if across:  # pairs within one part are compared in that part's own block
+                fits &= part != part[i]
+            at = np.flatnonzero(fits)
             for j in at[(marks[at] == marks[i]).sum(axis=1) >= LEAST_EQUAL]:
-                a.append(keys[i])
-                b.append(keys[j])
-        return a, b
-
-    def flush(rows):
-        a, b = compare(rows)
+                if _alike(low[i], low[j]):
+                    a.append(rows[i][1])
+                    b.append(rows[j][1])
         return pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["hub", "set_key"])
 
     held: list = []
     for batch in batches:
-        columns = [c.to_pylist() for c in batch.columns]
-        for bucket, low, high, key, label, n, sketch, part in zip(*columns):
-            if held and held[0][0] != (bucket, low, high):
-                yield flush(held)
+        for bucket, first, second, *rest in zip(*(c.to_pylist() for c in batch.columns)):
+            if held and held[0][0] != (bucket, first, second):
+                yield compare(held)
                 held = []
-            held.append(((bucket, low, high), key, label, n, sketch, part))
+            held.append(((bucket, first, second), *rest))
     if held:
-        yield flush(held)
+        yield compare(held)
 
 
-def _unfinished(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+def _unfinished(members: DataFrame, labels: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Candidate pairs between different components that share a bucket."""
     labelled = members.join(labels.withColumnRenamed("v", "set_key"), on="set_key", how="left").withColumn(
         "label", F.coalesce("label", "set_key"))
-    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    rows = labelled.join(mixed.select("bucket"), on="bucket").join(sets.select("set_key", "n_shingles", "sketch"), on="set_key")
+    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    rows = stage(labelled.join(mixed.select("bucket"), on="bucket"), "mixed_buckets")
+    # Staged, so the planner sees its size: a short list spares the shuffle of all texts.
+    wanted = stage(rows.select("set_key").distinct().join(sets.select("set_key", "row_key"), on="set_key"), "wanted")
+    texts = docs.select(row_key().alias("row_key"), "text").join(wanted, on="row_key").select("set_key", "text")
+    low = stage(texts.mapInArrow(_lowest, "set_key binary, low binary").groupBy("set_key").agg(F.first("low").alias("low")), "lowest")
+    full = rows.join(sets.select("set_key", "n_shingles", "sketch").join(low, on="set_key"), on="set_key")
     blocks = F.ceil(F.col("members") / BLOCK).cast("long")
-    part = rows.withColumn("part", F.pmod(F.xxhash64("set_key"), blocks)).withColumn(
+    spread = full.withColumn("part", F.pmod(F.xxhash64("set_key"), blocks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    return (part.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                        "set_key", "label", "n_shingles", "sketch", "part")
-            .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    return (spread.select("bucket", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
+                          "set_key", "label", "n_shingles", "sketch", "low", "part")
+            .repartition("bucket", "first", "second").sortWithinPartitions("bucket", "first", "second")
             .mapInArrow(_promising, "hub binary, set_key binary").distinct())
 
 
@@ -233,7 +260,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = stage(connected_components(links), "labels")
 
     tried = spokes.unionByName(spokes.select(F.col("set_key").alias("hub"), F.col("hub").alias("set_key")))
-    more = stage(_unfinished(members, labels, sets).join(tried, on=["hub", "set_key"], how="left_anti"), "pairs")
+    more = stage(_unfinished(members, labels, sets, docs).join(tried, on=["hub", "set_key"], how="left_anti"), "pairs")
     if not more.isEmpty():
         found = stage(_confirmed(more, rows, docs), "links")
         labels = stage(connected_components(links.unionByName(found)), "labels")
