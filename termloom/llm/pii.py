@@ -153,8 +153,8 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def train(docs: DataFrame) -> Tagger:
     """A tagger from the pattern spans of at most 2,000 documents that hold digits or an at sign, chosen by a hash."""
-    keyed = docs.select(row_key().alias("key"), "text").where(F.col("text").rlike("@|[0-9]{4}"))
-    chosen = keyed.select(F.col("key").alias("chosen")).distinct().orderBy("chosen").limit(TRAINING_DOCUMENTS)
+    keyed = docs.select(row_key().alias("key"), "text")
+    chosen = keyed.where(F.col("text").rlike("@|[0-9]{4}")).select(F.col("key").alias("chosen")).distinct().orderBy("chosen").limit(TRAINING_DOCUMENTS)
     sample = keyed.join(F.broadcast(chosen), F.col("key") == F.col("chosen")).select("text")  # 2,000 numbers
     rows = sample.mapInArrow(_training_windows, "window binary, tags binary").distinct().orderBy(
         F.xxhash64("window"), "window", "tags").limit(TRAINING_WINDOWS).collect()
@@ -173,15 +173,15 @@ def find_personal_data(docs: DataFrame, model: Tagger) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8(batch.column(1))
-            counts, digests, joined = [], [], []
-            for i, j in text_groups(texts, GROUP_BYTES):
-                for text, (base, spans) in zip(texts[i:j], personal_spans(texts[i:j], model)):
+            distinct = list(dict.fromkeys(texts))  # copies are read once
+            found: dict[bytes, tuple] = {}
+            for i, j in text_groups(distinct, GROUP_BYTES):
+                for text, (base, spans) in zip(distinct[i:j], personal_spans(distinct[i:j], model)):
                     tail = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) == 0x80) if spans and not text.isascii() else None
                     point = (lambda k: k) if tail is None else (lambda k: k - int(tail[k - 1]) if k else 0)
                     line = lambda some: ",".join(f"{kind}:{point(a)}:{point(b)}" for kind, a, b in some)
-                    counts.append([sum(s[0] == kind for s in base) for kind in KINDS])
-                    digests.append(sha256(line(base).encode()).hexdigest())
-                    joined.append(line(spans))
+                    found[text] = [sum(s[0] == kind for s in base) for kind in KINDS], sha256(line(base).encode()).hexdigest(), line(spans)
+            counts, digests, joined = zip(*(found[t] for t in texts)) if texts else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *[pa.array([c[k] for c in counts], pa.int64()) for k in range(len(KINDS))],
                  pa.array(digests, pa.string()), pa.array(joined, pa.string())],
