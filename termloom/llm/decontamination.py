@@ -34,7 +34,7 @@ THRESHOLD, OVERLAP = 0.7, 0.75
 SHINGLE = 5
 #: Postings in one part of the index, and table cells of block maxima, at most.
 PART_POSTINGS, BOUND_CELLS = 400_000, 4_000_000
-BLOCK = 8
+BLOCK = 4
 LEAST_PASSAGE = 32
 
 _PUNCTUATION = bytes.maketrans(bytes(range(0x21, 0x30)) + b":;<=>?@[\\]^_`{|}~", b" " * 32)
