@@ -129,7 +129,7 @@ def compare_with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     place = F.filter(F.array(F.struct(F.col("run").alias("run"), F.lit(False).alias("guest")),
                              F.struct(F.col("host").alias("run"), F.lit(True).alias("guest"))), lambda p: p["run"].isNotNull())
     placed = joined.select("doc_id", "tie", "text", F.explode(place).alias("p")).select("p.run", "p.guest", "doc_id", "tie", "text")
-    ordered = placed.repartition(ranges, "run").sortWithinPartitions("run", "guest", F.col("doc_id").desc_nulls_last(), F.col("tie").desc())
+    ordered = placed.repartitionById(len(bounds) + 2, F.col("run")).sortWithinPartitions("run", "guest", F.col("doc_id").desc_nulls_last(), F.col("tie").desc())
     return ordered.select("run", "guest", "doc_id", "text").mapInArrow(
         _pairs, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
