@@ -4,9 +4,10 @@
     python -m termloom run gap_encoded_posting_lists --data /data/tables --out /data/out/lists \\
         [--format parquet|lines] [--checkpoint-dir /shared/checkpoints] [--master local[8]]
 
-``--format lines`` writes posting lists as ``(term,[[gap, tf, doc_len], ...])``
-text lines and statistics as ``(DocInfo,total_docs,avgdl)``; otherwise the
-result is written as Parquet.
+Results are Parquet tables; sharded lists get one folder per shard.
+``--format lines`` writes text for the jobs that have a line form: posting
+lists as ``(term,[[gap, tf, doc_len], ...])``, posting tuples as
+``(term,doc_id,tf,doc_len)`` and statistics as ``(DocInfo,total_docs,avgdl)``.
 """
 
 from __future__ import annotations
@@ -16,9 +17,33 @@ import inspect
 import sys
 
 from termloom.plans import corpus, documents, messages, retrieval, streams, tuples
+from termloom.sources import sinks
 
 MODULES = [documents, corpus, tuples, messages, streams, retrieval]
 
+#: The text form of each job that has one.  Jobs whose rows carry more than a line can hold (blocks, windows) have none.
+LINE_WRITERS = {
+    "collect_posting_lists": sinks.write_posting_lists,
+    "collect_posting_lists_distinct": sinks.write_posting_lists,
+    "corpus_posting_lists": sinks.write_posting_lists,
+    "gap_encoded_posting_lists": sinks.write_posting_lists,
+    "index_messages_to_lists": sinks.write_posting_lists,
+    "stream_documents_posting_lists": sinks.write_posting_lists,
+    "upsert_message_index": sinks.write_posting_lists,
+    "document_partitioned_posting_lists": sinks.write_sharded_posting_lists,
+    "posting_list_lines": sinks.write_lines,
+    "posting_tuple_rejects": sinks.write_lines,
+    "publish_corpus_messages": sinks.write_lines,
+    "publish_corpus_messages_read_start": sinks.write_lines,
+    "index_id_prefixed_stream": sinks.write_posting_tuples,
+    "index_message_stream": sinks.write_posting_tuples,
+    "index_message_stream_occurrences": sinks.write_posting_tuples,
+    "posting_occurrences": sinks.write_posting_tuples,
+    "term_frequencies": sinks.write_posting_tuples,
+    "collection_stats_report": sinks.write_collection_stats,
+    "running_collection_stats": sinks.write_collection_stats,
+}
+
 
 def jobs() -> dict:
     out = {}
@@ -51,12 +76,14 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
 
+    if args.format == "lines" and args.job not in LINE_WRITERS:
+        parser.error(f"{args.job} has no line form; write it as parquet")
     from pyspark.sql import SparkSession
 
-    from termloom.sources import sinks
-
     existing = SparkSession.getActiveSession()
-    builder = SparkSession.builder.appName(f"termloom-{args.job}")
+    builder = SparkSession.builder.appName(f"termloom-{args.job}").config("spark.sql.session.timeZone", "UTC").config(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if args.master:
         builder = builder.master(args.master)
     if args.checkpoint_dir:
@@ -65,10 +92,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     df = registry[args.job](spark, args.data)
-    if args.format == "lines" and {"term", "postings"} <= set(df.columns):
-        sinks.write_posting_lists(df, args.out)
-    elif args.format == "lines" and {"name", "total_docs", "avgdl"} <= set(df.columns):
-        sinks.write_collection_stats(df, args.out)
+    if args.format == "lines":
+        LINE_WRITERS[args.job](df, args.out)
     elif "shard" in df.columns:
         sinks.write_table(df, args.out, partition_by=("shard",))
     else:

@@ -13,22 +13,21 @@ become candidates, and every candidate is verified with its exact Jaccard.
 Identical shingle sets are collapsed first, so copies join the search once
 and are expanded to their pairs only in the output.
 
-Clusters are connected components of the similarity graph, found by
-iterated min-label propagation over the (few) similar pairs; each round cuts
-its lineage with a reliable checkpoint.
+Clusters are connected components of the similarity graph
+(:mod:`termloom.operators.components`).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from termloom.functions.text import normalized_text
-from termloom.session import checkpoint_root
+from termloom.operators.components import connected_components
+from termloom.sources.staging import stage
 
 SHINGLE = 5
 # Jaccard threshold as a fraction num/den, so the prefix length is exact integer arithmetic.
@@ -71,17 +70,17 @@ SHORT_SEED = 0x27D4EB2F165667C5
 
 
 @F.pandas_udf(ArrayType(LongType()))
-def _shingle_hashes(token_lists: pd.Series) -> pd.Series:
-    """Sorted distinct 64-bit hashes of each token list's 5-token shingles."""
+def _shingle_hashes(hash_lists: pd.Series) -> pd.Series:
+    """Sorted distinct 64-bit hashes of the 5-token shingles of each list of token hashes."""
     width = SHINGLE
     mix = np.array(MIX[:width], dtype=np.uint64)
     out = []
-    for toks in token_lists:
-        n = 0 if toks is None else len(toks)
+    for hashes in hash_lists:
+        n = 0 if hashes is None else len(hashes)
         if n == 0:
             out.append(np.empty(0, dtype=np.int64))
             continue
-        h = np.fromiter((xxhash.xxh64_intdigest(t) for t in toks), dtype=np.uint64, count=n)
+        h = np.asarray(hashes, dtype=np.int64).view(np.uint64)
         if n >= width:
             acc = np.zeros(n - width + 1, dtype=np.uint64)
             for j in range(width):
@@ -98,24 +97,23 @@ def shingle_sets(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """``(doc_id, shingles array<bigint>, k)``: sorted distinct shingle hashes of each document.
 
     A shingle is 5 consecutive tokens; a document shorter than that has one
-    shingle of all its tokens and one without tokens has none.  Hashing runs
-    in an Arrow-batched Pandas UDF (vectorized rolling hash per document):
-    Spark has no sliding-window hash, and per-element SQL lambdas are far
-    slower.  Everything around it stays in Spark.
+    shingle of all its tokens and one without tokens has none.  Spark hashes
+    the tokens; a Pandas UDF rolls these numbers into shingles, one vector
+    step per document, since Spark has no sliding-window hash.
     """
     if width != SHINGLE:
         raise ValueError(f"shingles are {SHINGLE} tokens wide")
-    sets = docs.select("doc_id", _shingle_hashes("tokens").alias("shingles"))
+    sets = docs.select("doc_id", _shingle_hashes(F.transform("tokens", lambda t: F.xxhash64(t))).alias("shingles"))
     return sets.withColumn("k", F.size("shingles").cast("bigint")).where(F.col("k") > 0)
 
 
 def _collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Representatives (smallest doc_id) of identical shingle sets, and every document's representative."""
+    """Representatives (smallest doc_id) of identical shingle sets, staged, and every document's representative."""
     keyed = sets.withColumn("key", _fingerprint(F.col("shingles")))
     groups = keyed.groupBy("key").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).cast("bigint").alias("copies"))
     members = keyed.select("doc_id", "key").join(groups, on="key").select("doc_id", "rep", "copies")
     reps = keyed.join(groups, on="key").where(F.col("doc_id") == F.col("rep")).select("rep", "shingles", "k", "copies")
-    return reps, members
+    return stage(reps, "representatives"), members
 
 
 def _similar_representatives(reps: DataFrame) -> DataFrame:
@@ -161,30 +159,6 @@ def near_duplicate_pairs(sets: DataFrame) -> DataFrame:
     return across.unionByName(within)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(v, label)``: each vertex of ``(a, b)`` edges labelled with the smallest vertex of its component."""
-    checkpoint_root(edges.sparkSession)
-    # Every round joins the edges: checkpoint them once so the rounds do not
-    # recompute whatever produced them.
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint()
-    labels = both.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.min("src")).alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("v", "src"), on="src").groupBy(F.col("dst").alias("v")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = labels.join(spread, on="v", how="left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def duplicate_clusters(sets: DataFrame) -> DataFrame:
     """``(doc_id, cluster_id, cluster_size)`` for components of two or more documents, from :func:`shingle_sets`."""
     reps, members = _collapse_copies(sets)

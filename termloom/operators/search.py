@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.sources.staging import stage
+
 TOP_K = 10
 
 
@@ -27,11 +29,12 @@ SCORE_UNITS = 1e12
 def bm25_top_k(weights: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``(item_id, rank, doc_id, score)``: the k best documents per query by summed weight.
 
-    Ties fall to the smaller doc_id.  The rank filter over a window lets Spark
-    keep only the top k per query inside each task before the final sort.
+    Ties fall to the smaller doc_id.  Postings are dealt out by document, and
+    the staged query terms are small enough to meet them there, so scores are
+    summed in place and only the k best of each query leave a task.
     """
-    terms = query_terms(queries)
-    hits = terms.join(weights.select("term", "doc_id", "weight"), on="term", how="inner")
+    terms = stage(query_terms(queries), "query_terms")
+    hits = weights.select("term", "doc_id", "weight").repartition("doc_id").join(terms, on="term")
     scored = hits.groupBy("item_id", "doc_id").agg(
         F.sum(F.floor(F.col("weight") * SCORE_UNITS)).alias("units")
     )

@@ -28,8 +28,8 @@ from termloom.streaming import aggregates as A
 from termloom.streaming import indexer as I
 from termloom.streaming.runner import latest_versions, read_batches
 
-# Stand-in event time of documents: this instant plus doc_id seconds.
-DOCUMENT_EPOCH = "2024-01-01 00:00:00"
+# Stand-in event time of documents: 2024-01-01 00:00:00 UTC plus doc_id seconds.
+DOCUMENT_EPOCH = 1704067200
 # Terms per hour in the trending report.
 TRENDING_TOP = 10
 
@@ -86,17 +86,14 @@ def stream_documents_posting_lists(spark: SparkSession, data_dir: str) -> DataFr
 def event_time_windows_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute event-time lists over documents stamped epoch + doc_id seconds.
 
-    The stream emits each window once the zero-delay watermark passes its
-    end.  The end of input closes the windows still open: they are the
+    All files of the table form one micro-batch, so no document is late
+    whatever ids a file holds and whichever file comes first.  The stream
+    emits each window once the zero-delay watermark passes its end.  The end of input closes the windows still open: they are the
     windows after the last emitted one, computed from the same table in batch.
     """
     work = new_work_dir(spark, "event_time_windows_documents")
-    stamp = F.timestamp_seconds(F.unix_timestamp(F.lit(DOCUMENT_EPOCH)) + F.col("doc_id"))
-    # The table's file arrives as one micro-batch in few partitions: spread it.
-    A.event_time_lists(
-        _documents(spark, data_dir), f"{work}/windows", f"{work}/checkpoint", stamp,
-        spread_to=spark.sparkContext.defaultParallelism,
-    )
+    stamp = F.timestamp_seconds(F.lit(DOCUMENT_EPOCH) + F.col("doc_id"))
+    A.event_time_lists(_documents(spark, data_dir), f"{work}/windows", f"{work}/checkpoint", stamp)
     schema = "window_start timestamp, window_end timestamp, term string, postings array<struct<doc_id:bigint,tf:bigint,doc_len:bigint>>"
     emitted = I.read_file_sink(spark, f"{work}/windows", schema)
     closed_until = emitted.agg(F.max("window_end")).scalar()
@@ -169,7 +166,7 @@ def trending_terms_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event-time hour, the ten terms in the most accepted records."""
     work = _stage(spark, data_dir, "trending_terms_hourly", "postings")
     postings = I.staged_postings(spark, f"{work}/out")
-    hourly = postings.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "term").agg(
+    hourly = postings.groupBy(F.window("ts", "1 hour")["start"].alias("hour_start"), "term").agg(
         F.count(F.lit(1)).cast("bigint").alias("doc_freq")
     )
     rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.col("doc_freq").desc(), F.col("term")))

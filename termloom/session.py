@@ -32,6 +32,7 @@ def local_session(
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.default.parallelism", str(cores))
+        .config("spark.termloom.input.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -55,18 +56,22 @@ def local_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for staged tables and checkpoints.
 
-    ``spark.checkpoint.dir`` when the session names it (or a checkpoint folder
-    set on the context); otherwise a folder under ``spark.sql.warehouse.dir``,
-    which a cluster keeps on shared storage.  The context's checkpoint folder
-    is set to the same place when it is unset, for ``DataFrame.checkpoint``.
+    ``spark.checkpoint.dir`` when the session names it, or a checkpoint folder
+    set on the context.  Only a local session may do without: it falls back to
+    a folder under ``spark.sql.warehouse.dir``.  On a cluster that could be a
+    disk that other machines do not see, so a missing setting is an error.
+    The context's checkpoint folder is set to the same place when it is unset,
+    for ``DataFrame.checkpoint``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_{WORK_SUBDIR}_checkpoints"
+        master = spark.conf.get("spark.master", "")
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master or 'the cluster'} share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_{WORK_SUBDIR}_checkpoints"
     if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -37,7 +37,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = with_columns_once(messages, _all=tokens("value"))
     first = F.get(F.col("_all"), 0)
     n = F.size("_all")
-    doc_id = F.when(first.rlike("^[0-9]+$"), first.try_cast("bigint"))
+    doc_id = F.when(first.rlike(r"^[0-9]+\z"), first.try_cast("bigint"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(n == 0, F.lit("no_token"))
@@ -74,7 +74,7 @@ def parse_id_prefixed(messages: DataFrame) -> DataFrame:
     pieces = F.split(F.col("value"), r"[ \t\n\x0B\f\r]+", -1)
     parsed = messages.withColumn("_p", pieces)
     first = F.get(F.col("_p"), 0)
-    doc_id = F.when(first.rlike(r"^[+-]?[0-9]+$"), first.try_cast("bigint"))
+    doc_id = F.when(first.rlike(r"^[+-]?[0-9]+\z"), first.try_cast("bigint"))
     n = F.size("_p")
     rest = F.array_join(F.slice(F.col("_p"), 2, F.greatest(n - 1, F.lit(0))), " ")
     reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(doc_id.isNull(), F.lit("bad_id"))

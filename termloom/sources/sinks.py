@@ -23,8 +23,15 @@ def write_posting_lists(lists: DataFrame, path: str) -> None:
     lists.select(posting_list_line("term", "postings").alias("value")).write.mode("overwrite").text(path)
 
 
-def write_lines(lines: DataFrame, column: str, path: str) -> None:
-    """One text line per row from ``column``, overwriting ``path``."""
+def write_sharded_posting_lists(lists: DataFrame, path: str) -> None:
+    """Posting list lines with one folder ``shard=<n>`` per shard, overwriting ``path``."""
+    lines = lists.select("shard", posting_list_line("term", "postings").alias("value"))
+    lines.write.mode("overwrite").partitionBy("shard").text(path)
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """One text line per row from the column ``line`` or ``value``, overwriting ``path``."""
+    column = "line" if "line" in lines.columns else "value"
     lines.select(lines[column].alias("value")).write.mode("overwrite").text(path)
 
 
@@ -41,8 +48,3 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def write_term_partitioned(postings: DataFrame, path: str) -> None:
-    """Postings already routed by term, written one file per partition."""
-    postings.write.mode("overwrite").parquet(path)

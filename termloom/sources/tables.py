@@ -5,10 +5,10 @@ what the job needs so the Parquet scan prunes columns, and pushes the row
 filters it can (``text IS NOT NULL``) into the scan.
 
 Input parallelism: a large table arrives as many files and row groups, which
-Spark already splits into many scan tasks.  A small table may be one row group,
-which Spark reads in a single task; :func:`spread` then spreads it over the
-cluster's cores with one round-robin exchange.  The check reads only file
-metadata, and on a cluster-sized input it adds nothing to the plan.
+Spark already splits into many scan tasks.  For tables kept in a single row
+group, which one task would read, the session setting
+``spark.termloom.input.partitions`` deals rows out to that many partitions.
+Without the setting every plan reads its scan as it is, whatever the size.
 """
 
 from __future__ import annotations
@@ -55,6 +55,8 @@ POSTING_TUPLE_LINES_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+INPUT_PARTITIONS = "spark.termloom.input.partitions"
+
 SCHEMAS = {
     "documents": DOCUMENTS_SCHEMA,
     "benchmark": BENCHMARK_SCHEMA,
@@ -85,31 +87,27 @@ def stream_path(data_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a table's Parquet files as a stream: each new file is new input."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(stream_path(data_dir, name))
-    )
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table's Parquet files as a stream: each new file is new input.
+
+    A micro-batch takes all files that have arrived, or at most
+    ``max_files_per_trigger`` of them when that is given.
+    """
+    return read_parquet_stream(spark, stream_path(data_dir, name), SCHEMAS[name], max_files_per_trigger)
 
 
-def read_parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def read_parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder (or glob) of Parquet files as a stream with a fixed schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
-
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan over the cores when it would run in too few tasks.
 
-    Sessions without a local SparkContext (Spark Connect) keep the scan as is.
-    """
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(want) if have < want else df
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out to the number of partitions that the session asks for, if it does."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def documents(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:

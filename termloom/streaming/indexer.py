@@ -30,7 +30,7 @@ from termloom.sources.tables import spread
 from termloom.sources.tuples import accepted_tuples
 from termloom.streaming.runner import (
     for_each_batch,
-    path_exists,
+    make_folder,
     read_batches,
     run_until_available_done,
     write_batch,
@@ -102,6 +102,8 @@ def stage_messages(
                 write_batch(postings, f"{out_dir}/{form}", batch_id)
         write_batch(rejected_records(batch), f"{out_dir}/rejects", batch_id)
 
+    for folder in (form, "rejects"):
+        make_folder(messages.sparkSession, f"{out_dir}/{folder}")
     return for_each_batch(parsed, handle, checkpoint)
 
 
@@ -126,14 +128,14 @@ def staged_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 def stage_document_postings(documents: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Postings of a ``(doc_id, text)`` document stream, one folder per micro-batch under ``out_dir``.
 
-    Each micro-batch is spread over the cores when it arrives in too few
-    partitions (a single large file is one task), then tokenized.  A batch
+    A batch
     replayed after a restart replaces its own folder, so no posting is
     emitted twice.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(term_frequencies(spread(batch)), out_dir, batch_id)
 
+    make_folder(documents.sparkSession, out_dir)
     return for_each_batch(documents, handle, checkpoint)
 
 
@@ -144,7 +146,5 @@ def staged_document_postings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_file_sink(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """Rows committed by a streaming file sink (uncommitted files are ignored)."""
-    if not path_exists(spark, out_dir):
-        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(out_dir)
 

@@ -35,17 +35,17 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(batch_folder(base, batch_id))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an output folder before its stream starts, so that a missing one later means lost output."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
 def read_batches(spark: SparkSession, base: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """All micro-batch outputs under ``base`` with a ``batch_id`` column; empty if none."""
-    if not path_exists(spark, base):
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    """All micro-batch outputs under ``base`` with a ``batch_id`` column.
+
+    Empty when the stream had no input; an error when ``base`` is missing.
+    """
     df = spark.read.format(fmt).schema(f"{schema}, batch_id bigint").load(base)
     return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 

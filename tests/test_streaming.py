@@ -41,13 +41,13 @@ def test_stream_restart_emits_each_tuple_once(spark):
     now = time.time() - 100
     write_messages(folder, "a.parquet", BATCH_1, now)
     write_messages(folder, "b.parquet", BATCH_2, now + 1)
-    stream = read_parquet_stream(spark, folder, MESSAGES_SCHEMA)
+    stream = read_parquet_stream(spark, folder, MESSAGES_SCHEMA, max_files_per_trigger=1)
     I.stage_messages(stream, f"{work}/out", f"{work}/ck", form="tuple_lines")
     first = Counter(tuple(r) for r in I.staged_tuple_lines(spark, f"{work}/out").collect())
     assert first == Counter({("to", 9, 2, 6): 1, ("be", 9, 2, 6): 1, ("or", 9, 1, 6): 1, ("not", 9, 1, 6): 1,
                              ("be", 10, 1, 2): 1, ("quick", 10, 1, 2): 1})
     write_messages(folder, "c.parquet", BATCH_3, now + 2)
-    stream = read_parquet_stream(spark, folder, MESSAGES_SCHEMA)
+    stream = read_parquet_stream(spark, folder, MESSAGES_SCHEMA, max_files_per_trigger=1)
     I.stage_messages(stream, f"{work}/out", f"{work}/ck", form="tuple_lines")
     final = Counter(tuple(r) for r in I.staged_tuple_lines(spark, f"{work}/out").collect())
     want = first + Counter({("notto", 100, 1, 2): 1, ("be", 100, 1, 2): 1, ("be", 10, 1, 2): 1, ("quick", 10, 1, 2): 1})
@@ -64,7 +64,7 @@ def test_event_time_windows_close_at_watermark_and_drop_late_rows(spark):
     now = time.time() - 100
     for i, s in enumerate(secs):
         write_messages(folder, f"{i}.parquet", [(0, i, base + dt.timedelta(seconds=s), f"{i + 1} term")], now + i)
-    stream = read_parquet_stream(spark, folder, MESSAGES_SCHEMA)
+    stream = read_parquet_stream(spark, folder, MESSAGES_SCHEMA, max_files_per_trigger=1)
     A.watermarked_window_lists(stream, f"{work}/windows", f"{work}/ck")
     rows = spark.read.parquet(f"{work}/windows").collect()
     got = {r.window_start.minute: sorted(p.doc_id for p in r.postings) for r in rows}
@@ -82,7 +82,7 @@ def test_running_collection_stats_versions(spark):
         os.utime(path, (now + i, now + i))
     from termloom.sources.tables import CORPUS_LINES_SCHEMA
 
-    stream = read_parquet_stream(spark, folder, CORPUS_LINES_SCHEMA)
+    stream = read_parquet_stream(spark, folder, CORPUS_LINES_SCHEMA, max_files_per_trigger=1)
     A.running_collection_stats(stream, f"{work}/history", f"{work}/ck")
     history = read_batches(spark, f"{work}/history", "name string, total_docs bigint, total_len bigint, avgdl bigint")
     versions = sorted((r.batch_id, r.total_docs, r.total_len, r.avgdl) for r in history.collect())
@@ -115,7 +115,7 @@ def test_bounded_dedup_collapses_copies_within_the_delay(spark):
     now = time.time() - 100
     write_messages(folder, "a.parquet", BATCH_1, now)
     write_messages(folder, "b.parquet", BATCH_2, now + 1)
-    stream = read_parquet_stream(spark, folder, MESSAGES_SCHEMA)
+    stream = read_parquet_stream(spark, folder, MESSAGES_SCHEMA, max_files_per_trigger=1)
     I.stage_messages(stream, f"{work}/out", f"{work}/ck", form="tuple_lines", dedup_within="1 hour")
     got = Counter(tuple(r) for r in I.staged_tuple_lines(spark, f"{work}/out").collect())
     assert got[("to", 9, 2, 6)] == 1 and got[("be", 10, 1, 2)] == 1

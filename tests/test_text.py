@@ -5,7 +5,7 @@ import pytest
 from termloom.functions.text import clean_line, raw_length, token_count, tokens
 
 CASES = [
-    ("sfhasdkg,.dasgag,fsadg()4t42", ["sfhasdkgdasgagfsadg4t42"], 1),
+    ("half-past(9),then;home", ["halfpast9thenhome"], 1),
     ("Don't stop-me NOW!", ["dont", "stopme", "now"], 3),
     ("snake_case 3.14", ["snake_case", "314"], 2),
     ("a\tb\nc\rd\fe", ["a", "b", "c", "d", "e"], 5),
