@@ -16,10 +16,10 @@ import argparse
 import inspect
 import sys
 
-from termloom.plans import corpus, documents, messages, retrieval, streams, tuples
+from termloom.plans import corpus, documents, messages, retrieval, streams, tuples, vocabulary
 from termloom.sources import sinks
 
-MODULES = [documents, corpus, tuples, messages, streams, retrieval]
+MODULES = [documents, corpus, tuples, messages, streams, retrieval, vocabulary]
 
 #: The text form of each job that has one.  Jobs whose rows carry more than a line can hold (blocks, windows) have none.
 LINE_WRITERS = {
