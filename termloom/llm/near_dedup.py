@@ -119,30 +119,38 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["row_key", "doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
 
+def _lowest(shingles: np.ndarray) -> bytes:
+    return np.sort(((shingles * _SCATTER) >> np.uint64(32)).astype(np.uint32))[:LOWEST].tobytes()
+
+
+COMPARED_SCHEMA = "a binary, b binary, linked boolean, low binary"
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by hub, the hub's own text first: yields the links that hold on the full sets."""
+    """Rows sorted by hub, the hub's own text first: yields whether each link holds on the full sets, and the lowest hashes of ``b``."""
     hub, base = None, None
     for batch in batches:
-        a, b = [], []
+        rows = []
         for key, role, member, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(),
                                            batch.column(3).to_pylist(), utf8(batch.column(4))):
             if role == 0:
                 if key != hub:
                     hub, base = key, shingle_set(text)
+                    rows.append((hub, hub, False, _lowest(base)))
                 continue
             other = shingle_set(text)
             small, large = (base, other) if len(base) <= len(other) else (other, base)
             at = np.searchsorted(large, small)
             at[at == len(large)] = 0
             common = int(np.count_nonzero(large[at] == small))
-            if 100 * common >= 75 * (len(base) + len(other) - common):
-                a.append(hub)
-                b.append(member)
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+            rows.append((hub, member, 100 * common >= 75 * (len(base) + len(other) - common), _lowest(other)))
+        columns = list(zip(*rows)) or [[]] * 4
+        types = [pa.binary(), pa.binary(), pa.bool_(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["a", "b", "linked", "low"])
 
 
-def _confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``(hub, set_key)`` whose full shingle sets are similar enough.
+def _compared(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``(hub, set_key)`` compared on their full shingle sets.
 
     Each text travels to the chunks that need it; a hub's text is sent once per
     chunk of its members, so a hub of any size is spread over many tasks.
@@ -154,13 +162,7 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = roles.join(rows, on="set_key").select("row_key", "hub", "chunk", "role", "set_key")
     texts = docs.select(row_key().alias("row_key"), "text").join(wanted, on="row_key")
     return (texts.select("hub", "chunk", "role", "set_key", "text").repartition("hub", "chunk")
-            .sortWithinPartitions("hub", "chunk", "role").mapInArrow(_confirm, "a binary, b binary"))
-
-
-def _lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        low = [np.sort(((shingle_set(t) * _SCATTER) >> np.uint64(32)).astype(np.uint32))[:LOWEST].tobytes() for t in utf8(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(low, pa.binary())], ["set_key", "low"])
+            .sortWithinPartitions("hub", "chunk", "role").mapInArrow(_confirm, COMPARED_SCHEMA))
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> bool:
@@ -212,16 +214,12 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compare(held)
 
 
-def _unfinished(members: DataFrame, labels: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _unfinished(members: DataFrame, labels: DataFrame, sets: DataFrame, low: DataFrame) -> DataFrame:
     """Candidate pairs between different components that share a bucket."""
     labelled = members.join(labels.withColumnRenamed("v", "set_key"), on="set_key", how="left").withColumn(
         "label", F.coalesce("label", "set_key"))
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    rows = stage(labelled.join(mixed.select("bucket"), on="bucket"), "mixed_buckets")
-    # Staged, so the planner sees its size: a short list spares the shuffle of all texts.
-    wanted = stage(rows.select("set_key").distinct().join(sets.select("set_key", "row_key"), on="set_key"), "wanted")
-    texts = docs.select(row_key().alias("row_key"), "text").join(wanted, on="row_key").select("set_key", "text")
-    low = stage(texts.mapInArrow(_lowest, "set_key binary, low binary").groupBy("set_key").agg(F.first("low").alias("low")), "lowest")
+    rows = labelled.join(mixed.select("bucket"), on="bucket")
     full = rows.join(sets.select("set_key", "n_shingles", "sketch").join(low, on="set_key"), on="set_key")
     blocks = F.ceil(F.col("members") / BLOCK).cast("long")
     spread = full.withColumn("part", F.pmod(F.xxhash64("set_key"), blocks)).withColumn(
@@ -256,13 +254,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = members.join(meets, on="set_key").groupBy("bucket").agg(F.max(F.struct("meets", "set_key")).alias("top"))
     spokes = stage(members.join(hubs.select("bucket", F.col("top.set_key").alias("hub")), on="bucket")
                    .where("hub != set_key").select("hub", "set_key").distinct(), "spokes")
-    links = stage(_confirmed(spokes, rows, docs), "links")
+    compared = stage(_compared(spokes, rows, docs), "compared")
+    links = compared.where("linked").select("a", "b")
     labels = stage(connected_components(links), "labels")
 
     tried = spokes.unionByName(spokes.select(F.col("set_key").alias("hub"), F.col("hub").alias("set_key")))
-    more = stage(_unfinished(members, labels, sets, docs).join(tried, on=["hub", "set_key"], how="left_anti"), "pairs")
+    low = compared.groupBy(F.col("b").alias("set_key")).agg(F.first("low").alias("low"))  # of every text that shares a bucket
+    more = stage(_unfinished(members, labels, sets, low).join(tried, on=["hub", "set_key"], how="left_anti"), "pairs")
     if not more.isEmpty():
-        found = stage(_confirmed(more, rows, docs), "links")
+        found = stage(_compared(more, rows, docs).where("linked").select("a", "b"), "compared")
         labels = stage(connected_components(links.unionByName(found)), "labels")
 
     grouped = sets.select("set_key", "first_id").join(labels.withColumnRenamed("v", "set_key"), on="set_key", how="left").select(
