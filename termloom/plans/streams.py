@@ -315,7 +315,7 @@ SELECT 'DocInfo' AS name, count(*)::BIGINT AS total_docs, sum({RAW_LEN_EXPR})::B
 FROM c HAVING count(*) > 0"""
 
 EVENT_TIME_WINDOWS_DOCUMENTS_SQL = f"""WITH {DOC_TOKENS_CTE},
-w AS (SELECT *, time_bucket(INTERVAL 1 MINUTE, TIMESTAMP '{DOCUMENT_EPOCH}' + to_seconds(doc_id)) AS window_start FROM tf),
+w AS (SELECT *, time_bucket(INTERVAL 1 MINUTE, make_timestamp({DOCUMENT_EPOCH}::BIGINT * 1000000) + to_seconds(doc_id)) AS window_start FROM tf),
 g AS (SELECT *, doc_id - lag(doc_id, 1, 0) OVER (PARTITION BY window_start, term ORDER BY doc_id) AS gap FROM w)
 SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, term,
        list({{'gap': gap, 'tf': tf, 'doc_len': doc_len}} ORDER BY doc_id) AS postings
