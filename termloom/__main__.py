@@ -4,7 +4,8 @@
     python -m termloom run gap_encoded_posting_lists --data /data/tables --out /data/out/lists \\
         [--format parquet|lines] [--checkpoint-dir /shared/checkpoints] [--master local[8]]
 
-Results are Parquet tables; sharded lists get one folder per shard.
+``--data`` is a folder of tables, or of raw text files for ``text_file_offsets``
+and ``index_text_folder``.  Results are Parquet tables; sharded lists get one folder per shard.
 ``--format lines`` writes text for the jobs that have a line form: posting
 lists as ``(term,[[gap, tf, doc_len], ...])``, posting tuples as
 ``(term,doc_id,tf,doc_len)`` and statistics as ``(DocInfo,total_docs,avgdl)``.
@@ -16,10 +17,10 @@ import argparse
 import inspect
 import sys
 
-from termloom.plans import corpus, documents, messages, retrieval, streams, tuples, vocabulary
+from termloom.plans import corpus, documents, messages, retrieval, streams, text_folders, tuples, vocabulary
 from termloom.sources import sinks
 
-MODULES = [documents, corpus, tuples, messages, streams, retrieval, vocabulary]
+MODULES = [documents, corpus, tuples, messages, streams, retrieval, vocabulary, text_folders]
 
 #: The text form of each job that has one.  Jobs whose rows carry more than a line can hold (blocks, windows) have none.
 LINE_WRITERS = {
@@ -27,6 +28,7 @@ LINE_WRITERS = {
     "collect_posting_lists_distinct": sinks.write_posting_lists,
     "corpus_posting_lists": sinks.write_posting_lists,
     "gap_encoded_posting_lists": sinks.write_posting_lists,
+    "index_text_folder": sinks.write_posting_lists,
     "index_messages_to_lists": sinks.write_posting_lists,
     "stream_documents_posting_lists": sinks.write_posting_lists,
     "upsert_message_index": sinks.write_posting_lists,
@@ -51,8 +53,8 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and all(p.default is not p.empty for p in params[2:]):
                 out[name] = fn
     return out
 

@@ -1,10 +1,11 @@
 """Streaming jobs: the tables read as streams of files, run until the available input is done.
 
 Each job takes ``(spark, data_dir)``, starts its Structured Streaming query
-over ``data_dir`` with a checkpoint in a fresh folder under the session's
-``spark.checkpoint.dir``, waits until every available file is processed, and
+over ``data_dir``, waits until every available file is processed, and
 returns the job's final result as a batch DataFrame over what the stream
-wrote.  The library functions in :mod:`termloom.streaming` take any streaming
+wrote.  Checkpoints and outputs lie in a new folder under the session's
+``spark.checkpoint.dir``, or in ``spark.termloom.streams.dir`` when that is
+set; a job then goes on where its last run stopped.  The library functions in :mod:`termloom.streaming` take any streaming
 DataFrame (a Kafka topic mapped by :func:`termloom.sources.messages.from_kafka`
 works the same way) and explicit output and checkpoint paths, so a restart on
 the same checkpoint resumes where the stream stopped.
@@ -12,20 +13,23 @@ the same checkpoint resumes where the stream stopped.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.encoding import gap_encode
 from termloom.operators import lists as L
-from termloom.operators.postings import postings_from_tokens, term_frequencies
+from termloom.operators.postings import term_frequencies
 from termloom.plans.corpus import CLEAN_CTE, RAW_LEN_EXPR
 from termloom.plans.documents import DOC_TOKENS_CTE, GAP_ENCODED_POSTING_LISTS_SQL, TERM_FREQUENCIES_SQL
 from termloom.plans.messages import MESSAGE_DOCS_CTE
-from termloom.session import new_work_dir
+from termloom.session import stream_dir
 from termloom.sources import tables
 from termloom.sources.sinks import write_posting_lists
 from termloom.streaming import aggregates as A
 from termloom.streaming import indexer as I
+from termloom.streaming import upserts as U
 from termloom.streaming.runner import latest_versions, read_batches
 
 # Stand-in event time of documents: 2024-01-01 00:00:00 UTC plus doc_id seconds.
@@ -48,14 +52,15 @@ def _write_lines_once(lists: DataFrame, work: str) -> DataFrame:
     The lists are built once; both the text output and the returned frame
     read the staged table.
     """
-    lists.write.mode("overwrite").parquet(f"{work}/lists_table")
-    staged = lists.sparkSession.read.parquet(f"{work}/lists_table")
-    write_posting_lists(staged, f"{work}/lists")
+    run = f"{work}/lists/{uuid4().hex}"  # every run adds its own lists
+    lists.write.parquet(f"{run}/table")
+    staged = lists.sparkSession.read.parquet(f"{run}/table")
+    write_posting_lists(staged, f"{run}/lines")
     return staged
 
 
 def _stage(spark: SparkSession, data_dir: str, job: str, form: str, id_rule: str = "token") -> str:
-    work = new_work_dir(spark, job)
+    work = stream_dir(spark, job)
     I.stage_messages(_messages(spark, data_dir), f"{work}/out", f"{work}/checkpoint", form=form, id_rule=id_rule)
     return work
 
@@ -70,14 +75,14 @@ def sorted_window_lists(windows: DataFrame, keys: tuple[str, ...] = ("window_sta
 
 def stream_documents_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings appended per micro-batch of the document stream; the final output equals the batch postings."""
-    work = new_work_dir(spark, "stream_documents_term_frequencies")
+    work = stream_dir(spark, "stream_documents_term_frequencies")
     I.stage_document_postings(_documents(spark, data_dir), f"{work}/postings", f"{work}/checkpoint")
     return I.staged_document_postings(spark, f"{work}/postings")
 
 
 def stream_documents_posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings staged from the document stream, then complete gap-encoded lists, written as text."""
-    work = new_work_dir(spark, "stream_documents_posting_lists")
+    work = stream_dir(spark, "stream_documents_posting_lists")
     I.stage_document_postings(_documents(spark, data_dir), f"{work}/postings", f"{work}/checkpoint")
     postings = I.staged_document_postings(spark, f"{work}/postings")
     return _write_lines_once(L.gap_encoded_lists(postings), work)
@@ -91,7 +96,7 @@ def event_time_windows_documents(spark: SparkSession, data_dir: str) -> DataFram
     emits each window once the zero-delay watermark passes its end.  The end of input closes the windows still open: they are the
     windows after the last emitted one, computed from the same table in batch.
     """
-    work = new_work_dir(spark, "event_time_windows_documents")
+    work = stream_dir(spark, "event_time_windows_documents")
     stamp = F.timestamp_seconds(F.lit(DOCUMENT_EPOCH) + F.col("doc_id"))
     A.event_time_lists(_documents(spark, data_dir), f"{work}/windows", f"{work}/checkpoint", stamp)
     schema = "window_start timestamp, window_end timestamp, term string, postings array<struct<doc_id:bigint,tf:bigint,doc_len:bigint>>"
@@ -147,7 +152,7 @@ def event_time_posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_posting_lists_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists per window closed at a zero-delay watermark; records after it are dropped."""
-    work = new_work_dir(spark, "event_time_posting_lists_late_drop")
+    work = stream_dir(spark, "event_time_posting_lists_late_drop")
     A.watermarked_window_lists(_messages(spark, data_dir), f"{work}/windows", f"{work}/checkpoint")
     schema = "window_start timestamp, window_end timestamp, term string, postings array<struct<doc_id:bigint,tf:bigint,doc_len:bigint>>"
     return sorted_window_lists(I.read_file_sink(spark, f"{work}/windows", schema))
@@ -155,7 +160,7 @@ def event_time_posting_lists_late_drop(spark: SparkSession, data_dir: str) -> Da
 
 def processing_time_posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists per tumbling one-minute processing-time window, latest version of each."""
-    work = new_work_dir(spark, "processing_time_posting_lists")
+    work = stream_dir(spark, "processing_time_posting_lists")
     A.processing_time_window_lists(_messages(spark, data_dir), f"{work}/history", f"{work}/checkpoint")
     schema = "window_start timestamp, window_end timestamp, term string, postings array<struct<doc_id:bigint,tf:bigint,doc_len:bigint>>"
     versions = read_batches(spark, f"{work}/history", schema)
@@ -177,7 +182,7 @@ def trending_terms_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running document and collection frequency per term; the latest version of each term."""
-    work = new_work_dir(spark, "running_document_frequencies")
+    work = stream_dir(spark, "running_document_frequencies")
     A.running_document_frequencies(_messages(spark, data_dir), f"{work}/history", f"{work}/checkpoint")
     versions = read_batches(spark, f"{work}/history", "term string, doc_freq bigint, coll_freq bigint")
     return latest_versions(versions, ["term"]).drop("batch_id")
@@ -185,36 +190,42 @@ def running_document_frequencies(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- upserts
 
-def _current_documents(documents: DataFrame) -> DataFrame:
-    """One document per doc_id: the record with the greatest (ts, msg_partition, msg_offset)."""
-    order = F.struct("ts", "msg_partition", "msg_offset")
-    winner = documents.groupBy("doc_id").agg(
-        F.max_by(F.struct("tokens", "doc_len", "ts", "msg_partition", "msg_offset"), order).alias("_w")
-    )
-    return winner.select(
-        "doc_id", "_w.tokens", "_w.doc_len", "_w.ts", "_w.msg_partition", "_w.msg_offset"
-    )
-
-
 def latest_message_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table after merging every record: the latest record per doc_id wins."""
-    work = _stage(spark, data_dir, "latest_message_documents", "documents")
-    return _current_documents(I.staged_documents(spark, f"{work}/out"))
+    work = stream_dir(spark, "latest_message_documents")
+    U.upsert_documents(_messages(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    return U.current_documents(spark, f"{work}/out")
 
 
 def upsert_message_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists over current documents only: each doc_id indexed once, from its latest record."""
-    work = _stage(spark, data_dir, "upsert_message_index", "documents")
-    current = _current_documents(I.staged_documents(spark, f"{work}/out"))
-    postings = postings_from_tokens(current.select("doc_id", "tokens", "doc_len"))
-    lists = _write_lines_once(L.gap_encoded_lists(postings), work)
+    work = stream_dir(spark, "upsert_message_index")
+    U.upsert_documents(_messages(spark, data_dir), f"{work}/out", f"{work}/checkpoint", index=True)
+    lists = _write_lines_once(L.gap_encoded_lists(U.current_postings(spark, f"{work}/out")), work)
     return lists.select("term", F.size("postings").cast("bigint").alias("doc_freq"), "postings")
 
 
+def index_growth(messages: DataFrame, work: str) -> DataFrame:
+    """Adds what arrived since the last run to the index in ``work``; returns its growth per UTC day of event time.
+
+    ``(day, documents, postings, new_terms, total_terms)``.  A term is new on
+    the first day that has it, whenever its records arrived.
+    """
+    spark = messages.sparkSession
+    I.stage_messages(messages, f"{work}/out", f"{work}/checkpoint", form=("documents", "postings"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("day")
+    documents = I.staged_documents(spark, f"{work}/out").groupBy(day).agg(F.count("*").alias("documents"))
+    by_term = I.staged_postings(spark, f"{work}/out").groupBy("term", day).agg(F.count("*").alias("n"))
+    postings = by_term.groupBy("day").agg(F.sum("n").alias("postings"))
+    terms = by_term.groupBy("term").agg(F.min("day").alias("day")).groupBy("day").agg(F.count("*").alias("new_terms"))
+    days = documents.join(postings, "day", "left").join(terms, "day", "left").fillna(0)
+    return days.withColumn("total_terms", F.sum("new_terms").over(Window.orderBy("day")))  # one row per day
+
+
 # ---------------------------------------------------------------- running statistics
 
 def _stats_history(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    work = new_work_dir(spark, job)
+    work = stream_dir(spark, job)
     lines = tables.read_table_stream(spark, data_dir, "corpus_lines")
     A.running_collection_stats(lines, f"{work}/history", f"{work}/checkpoint")
     return read_batches(spark, f"{work}/history", "name string, total_docs bigint, total_len bigint, avgdl bigint")

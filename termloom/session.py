@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "termloom"
+#: Setting that names a lasting folder for stream jobs.
+STREAMS_DIR = "spark.termloom.streams.dir"
 
 
 def local_session(
@@ -88,3 +90,13 @@ def _context(spark: SparkSession):
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{job}/{uuid.uuid4().hex}"
+
+
+def stream_dir(spark: SparkSession, job: str) -> str:
+    """Where a stream job keeps its checkpoint and output.
+
+    With ``spark.termloom.streams.dir`` set, the folder is the same for every
+    run, so a run goes on where the last one stopped.  Otherwise it is new.
+    """
+    root = spark.conf.get(STREAMS_DIR, None)
+    return f"{root.rstrip('/')}/{job}" if root else new_work_dir(spark, job)

@@ -67,13 +67,13 @@ def stage_messages(
     messages: DataFrame,
     out_dir: str,
     checkpoint: str,
-    form: str = "postings",
+    form: str | tuple[str, ...] = "postings",
     id_rule: str = "token",
     dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Index a message stream into ``out_dir/<form>``, rejects into ``out_dir/rejects``.
 
-    ``form`` is one of ``documents`` (parsed documents), ``postings`` (one per
+    ``form`` is one or several of ``documents`` (parsed documents), ``postings`` (one per
     record and distinct term), ``occurrences`` (one per token occurrence), or
     ``tuple_lines`` / ``occurrence_lines`` (the same as ``(term,doc_id,tf,doc_len)``
     text lines).  ``id_rule`` is ``token`` (the id is the first token) or
@@ -83,26 +83,28 @@ def stage_messages(
     record key.  ``dedup_within`` (e.g. ``"6 hours"``) bounds that state when
     copies are known to arrive within that event-time delay of each other.
     """
-    if form not in FORMS:
-        raise ValueError(f"unknown form {form!r}")
+    forms = (form,) if isinstance(form, str) else form
+    if not set(forms) <= set(FORMS):
+        raise ValueError(f"unknown form in {forms!r}")
     parsed = _parsed_records(messages, id_rule, dedup_within)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = accepted_documents(batch).select("msg_partition", "msg_offset", "ts", "doc_id", "tokens", "doc_len")
-        if form == "documents":
-            write_batch(docs, f"{out_dir}/{form}", batch_id)
-        else:
+        for kind in forms:
+            if kind == "documents":
+                write_batch(docs, f"{out_dir}/{kind}", batch_id)
+                continue
             postings = _postings(docs)
-            if form in ("occurrences", "occurrence_lines"):
+            if kind in ("occurrences", "occurrence_lines"):
                 postings = posting_occurrences(postings)
-            if form.endswith("_lines"):
+            if kind.endswith("_lines"):
                 lines = postings.select(posting_tuple_line("term", "doc_id", "tf", "doc_len").alias("value"))
-                write_batch(lines, f"{out_dir}/{form}", batch_id, fmt="text")
+                write_batch(lines, f"{out_dir}/{kind}", batch_id, fmt="text")
             else:
-                write_batch(postings, f"{out_dir}/{form}", batch_id)
+                write_batch(postings, f"{out_dir}/{kind}", batch_id)
         write_batch(rejected_records(batch), f"{out_dir}/rejects", batch_id)
 
-    for folder in (form, "rejects"):
+    for folder in (*forms, "rejects"):
         make_folder(messages.sparkSession, f"{out_dir}/{folder}")
     return for_each_batch(parsed, handle, checkpoint)
 

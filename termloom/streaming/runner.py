@@ -30,9 +30,9 @@ def batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(base, batch_id))
+    df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(batch_folder(base, batch_id))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -9,9 +9,11 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from termloom.plans import streams
 from termloom.sources.tables import MESSAGES_SCHEMA, read_parquet_stream
 from termloom.streaming import aggregates as A
 from termloom.streaming import indexer as I
+from termloom.streaming import upserts as U
 from termloom.streaming.runner import latest_versions, read_batches
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -153,3 +155,54 @@ def test_unfixed_window_jobs_hold_valid_lists(spark):
                 assert (r.term, i) in known
                 seen[(r.term, i)] += 1
         assert sum(seen.values()) <= sum(known.values())
+
+
+def _message_stream(spark, folder):
+    return read_parquet_stream(spark, folder, MESSAGES_SCHEMA, max_files_per_trigger=1)
+
+
+def test_upserts_keep_only_current_documents_across_runs(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    now, hour = time.time() - 100, dt.timedelta(hours=1)
+
+    def state():
+        U.upsert_documents(_message_stream(spark, folder), f"{work}/out", f"{work}/ck", index=True, buckets=3)
+        docs = {r.doc_id: (r.tokens, r.msg_offset) for r in U.current_documents(spark, f"{work}/out").collect()}
+        return docs, sorted(tuple(r)[:2] for r in U.current_postings(spark, f"{work}/out").collect())
+
+    # Made-up records: 7 is replaced and then emptied, 8 gets an older version late, 9 stays.
+    write_messages(folder, "a.parquet", [(0, 0, T0, "7 old words"), (0, 1, T0 + hour, "8 new"), (0, 2, T0, None)], now)
+    write_messages(folder, "b.parquet", [(0, 3, T0 + hour, "7 words"), (0, 4, T0, "8 stale"), (0, 1, T0 + hour, "8 new"), (0, 5, T0, "9 kept")], now + 1)
+    assert state() == ({7: (["words"], 3), 8: (["new"], 1), 9: (["kept"], 5)}, [("kept", 9), ("new", 8), ("words", 7)])
+    write_messages(folder, "c.parquet", [(0, 6, T0 + 2 * hour, "7")], now + 2)
+    want = {7: ([], 6), 8: (["new"], 1), 9: (["kept"], 5)}, [("kept", 9), ("new", 8)]
+    assert state() == want and state() == want  # the last run finds nothing new
+
+
+def test_index_growth_does_not_depend_on_arrival(spark):
+    day = dt.timedelta(days=1)
+    # Made-up records: one of the second day arrives first, one of the first day last.
+    files = [[(0, 0, T0 + day, "1 b c"), (0, 1, T0, "2 a a")], [(0, 2, T0 + day, "3"), (0, 0, T0 + day, "1 b c")], [(0, 3, T0, "4 c"), (0, 4, T0, "x")]]
+    for order in (files, files[::-1]):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i, rows in enumerate(order):
+            write_messages(folder, f"{i}.parquet", rows, time.time() - 100 + i)
+            growth = streams.index_growth(_message_stream(spark, folder), work)
+        got = sorted(tuple(r) for r in growth.collect())
+        assert got == [(T0.date(), 2, 2, 2, 2), (T0.date() + day, 2, 2, 1, 3)]
+
+
+def test_a_named_stream_folder_lets_a_job_go_on(spark):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{tables}/messages.parquet")
+    spark.conf.set("spark.termloom.streams.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    try:
+        write_messages(f"{tables}/messages.parquet", "a.parquet", BATCH_1, time.time() - 100)
+        first = streams.index_messages_to_lists(spark, tables).count()
+        write_messages(f"{tables}/messages.parquet", "b.parquet", BATCH_2, time.time() - 99)
+        lists = {r.term: len(r.postings) for r in streams.index_messages_to_lists(spark, tables).collect()}
+    finally:
+        spark.conf.unset("spark.termloom.streams.dir")
+    assert first == 4 and lists == {"to": 1, "be": 2, "or": 1, "not": 1, "quick": 1}
