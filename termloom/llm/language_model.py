@@ -3,10 +3,12 @@
 Two models learn from the training rows: a byte model (:mod:`termloom.llm.ppm`)
 gives ``score``, and smoothed word frequencies give ``base_score``.
 
-The vocabulary grows with the corpus and is never held in one place.  Texts are
-read in chunks of about a million tokens.  A chunk keeps each text as numbers
-into its own list of distinct words; these lists alone meet the corpus counts
-in a join, and the counts return to the chunk.
+What both models count grows with the corpus and is never held in one place.
+Texts are read in chunks.  A chunk lists its distinct grams and words with
+their counts and sends each context, with the symbols after it, and each word
+to a bucket.  A bucket adds up what all chunks sent and answers each of them,
+so a chunk learns the corpus counts of just what its own texts hold.  A context
+has at most 257 entries from a chunk, so no bucket outgrows the others.
 """
 
 from __future__ import annotations
@@ -21,102 +23,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.common import fold, table, text_groups, utf8, word_hashes
-from termloom.llm.ppm import CELLS, SYMBOLS, Alphabet, contexts, log_probabilities, text_scores
+from termloom.llm.ppm import DEPTH, Places, add_up, bucket, context, context_counts, log_probabilities, shorter, text_grams
 from termloom.sources.staging import stage
 
 HELD_OUT = 1
-GROUP_BYTES, CHUNK_TOKENS = 1 << 20, 1_000_000
+GROUP_BYTES, CHUNK_BYTES = 1 << 20, 32 << 20
+#: Distinct grams and words of all chunks that one bucket adds up, about.
+BUCKET_ENTRIES = 1_000_000
 #: The end of a text counts as a token; no word holds a line feed.
 END_TOKEN = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
-BLOCK = CELLS // SYMBOLS
+#: Kinds of rows, in the order in which a chunk's scores need them.
+ANSWER, COUNTS, TEXTS, TOTALS = range(4)
+_ROW = "chunk long, kind int, bucket int, size long, data array<binary>"
+_TEXTS = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("text", pa.binary())])
+_SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
-def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(256, dtype=np.int64)
-    for batch in batches:
-        texts = utf8(batch.column(0))
-        for i, j in text_groups(texts, GROUP_BYTES):
-            counts += np.bincount(np.frombuffer(b"".join(texts[i:j]), dtype=np.uint8), minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256), pa.int32()), pa.array(counts)], ["byte", "n"])
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their high bytes apart from their low ones."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
 
 
-def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up partial counts, one part of the trie at a time as they arrive."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, cells, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            total = sums.setdefault(block, np.zeros(BLOCK, dtype=np.float64))
-            total[np.frombuffer(cells, dtype=np.uint32)] += np.frombuffer(counts, dtype=np.uint32)
-    for block, total in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["block", "counts"])
-
-
-def train(texts: DataFrame) -> tuple[Alphabet, np.ndarray]:
-    """Alphabet and log10 table of the byte model over all rows of ``texts`` (text)."""
-    found = texts.mapInArrow(_byte_counts, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()
-    seen = np.zeros(256, dtype=np.int64)
-    for r in found:
-        seen[r.byte] = r.n
-    alphabet = Alphabet.from_counts(seen)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, dtype=np.uint32)
-        for batch in batches:
-            rows = utf8(batch.column(0))
-            for i, j in text_groups(rows, GROUP_BYTES):
-                np.add.at(total, contexts(rows[i:j], alphabet)[0], np.uint32(1))
-        for block in range(SYMBOLS):
-            part = total[block * BLOCK:(block + 1) * BLOCK]
-            cells = np.flatnonzero(part).astype(np.uint32)
-            if len(cells):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block], pa.int32()), pa.array([cells.tobytes()], pa.binary()), pa.array([part[cells].tobytes()], pa.binary())],
-                    ["block", "cells", "counts"])
-
-    parts = texts.mapInArrow(count, "block int, cells binary, counts binary").repartition("block")
-    counts = np.zeros(CELLS, dtype=np.float32)
-    # 64 rows of 1 MB at most, whatever the corpus size.
-    for r in parts.mapInArrow(_sum_blocks, "block int, counts binary").toLocalIterator():
-        counts[r.block * BLOCK:(r.block + 1) * BLOCK] = np.frombuffer(r.counts, dtype=np.float32)
-    return alphabet, log_probabilities(counts)
-
-
-def _encoded(docs: DataFrame, alphabet: Alphabet, model: np.ndarray) -> DataFrame:
-    """One row per document with its score and tokens, and one per chunk with its words and their training counts."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 64 MB, fixed
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        held: list = []
+def unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data[8:], 8 * n, asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").reshape(n)
 
-        def close() -> pa.RecordBatch:
-            ids, outs, scores, hashes = zip(*held)
-            sizes = [len(h) for h in hashes]
-            words, at = np.unique(np.concatenate(hashes), return_inverse=True)
-            known = np.repeat(~np.array(outs, dtype=bool), sizes)
-            learned = np.bincount(at[known], minlength=len(words))
-            tokens = [t.tobytes() for t in np.split(at.astype(np.uint32), np.cumsum(sizes)[:-1])]
-            n = len(ids)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([chunk] * (n + 1), pa.int64()), pa.array([*ids, None], pa.int64()), pa.array([*outs, None], pa.bool_()),
-                 pa.array([*scores, None], pa.float64()), pa.array([*tokens, None], pa.binary()),
-                 pa.array([None] * n + [words.view(np.int64)], pa.list_(pa.int64())), pa.array([None] * n + [learned], pa.list_(pa.int64()))],
-                ["chunk", "doc_id", "held_out", "score", "tokens", "words", "learned"])
 
-        for batch in batches:
-            texts, ids, outs = utf8(batch.column(2)), batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for i, j in text_groups(texts, GROUP_BYTES):
-                scores = text_scores(texts[i:j], alphabet, shared.value)
-                held.extend(zip(ids[i:j], outs[i:j], scores, [np.append(word_hashes(t), END_TOKEN) for t in texts[i:j]]))
-                if sum(len(h[3]) for h in held) >= CHUNK_TOKENS:
-                    yield close()
-                    held.clear()
-                    chunk += 1
-        if held:
-            yield close()
+def pack_sorted(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
+
+
+def _row(chunk: int, kind: int, place: int, size: int, data: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([chunk], pa.int64()), pa.array([kind], pa.int32()), pa.array([place], pa.int32()), pa.array([size], pa.int64()),
+         pa.array([data], pa.list_(pa.binary()))], ["chunk", "kind", "bucket", "size", "data"])
+
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), (fold("doc_id") == HELD_OUT).alias("held_out"), "text").mapInArrow(
-        encode, "chunk long, doc_id long, held_out boolean, score double, tokens binary, words array<long>, learned array<long>")
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed texts, and for each chunk of them its distinct grams and words with their training counts."""
+    chunk, size = TaskContext.get().partitionId() << 32, 0
+    grams: list = []
+    tokens: list = []
+
+    def close() -> pa.RecordBatch:
+        lists = [add_up(*map(np.concatenate, zip(*found))) for found in (grams, tokens)]
+        return _row(chunk, COUNTS, 0, sum(len(keys) for keys, _ in lists), [x for keys, n in lists for x in (pack_sorted(keys), pack(n))])
+
+    for batch in batches:
+        ids, outs, texts = batch.column(0), batch.column(1), utf8(batch.column(2))
+        known = ~np.array(outs.to_pylist(), dtype=bool)
+        for i, j in text_groups(texts, GROUP_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, _TEXTS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(pa.RecordBatch.from_arrays([ids[i:j], outs[i:j], pa.array(texts[i:j], pa.binary())], schema=_TEXTS))
+            yield _row(chunk, TEXTS, 0, j - i, [sink.getvalue().to_pybytes()])
+            keys, first = text_grams(texts[i:j])
+            keys = keys << np.uint64(1) | np.repeat(known[i:j], np.diff(first, append=len(keys))).astype(np.uint64)
+            keys.sort()
+            at = np.flatnonzero(np.diff(keys >> np.uint64(1), prepend=~np.uint64(0)))
+            grams.append((keys[at] >> np.uint64(1), np.add.reduceat((keys & np.uint64(1)).astype(np.int64), at)))
+            hashes = [np.append(word_hashes(t), END_TOKEN) for t in texts[i:j]]
+            tokens.append(add_up(np.concatenate(hashes), np.repeat(known[i:j], [len(h) for h in hashes]).astype(np.int64)))
+            size += sum(map(len, texts[i:j]))
+            if size >= CHUNK_BYTES:
+                yield close()
+                grams.clear()
+                tokens.clear()
+                chunk, size = chunk + 1, 0
+    if grams:
+        yield close()
+
+
+def _split(data: list[bytes], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, counts, order by bucket and bounds of the buckets: for the grams of each depth, then for the words."""
+    grams, n, words, learned = unpack_sorted(data[0]), unpack(data[1]).astype(np.int64), unpack_sorted(data[2]), unpack(data[3]).astype(np.int64)
+    for depth in range(DEPTH + 2):
+        if depth <= DEPTH:
+            keys, first = shorter(grams, depth)
+            counts, place = np.add.reduceat(n, first), bucket(context(keys, depth) + np.uint64(depth), buckets)
+        else:
+            keys, counts, place = words, learned, bucket(words, buckets)
+        order = np.argsort(place, kind="stable")
+        yield keys, counts, order, np.searchsorted(place[order], np.arange(buckets + 1))
 
 
 def language_model_scores(docs: DataFrame) -> DataFrame:
@@ -126,38 +121,86 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     empty: one token, the end.  ``n_known`` counts tokens seen in training.
     Without training rows every byte is equally likely.
     """
-    alphabet, model = train(docs.where(fold("doc_id") != HELD_OUT).select("text"))
-    encoded = stage(_encoded(docs, alphabet, model), "encoded")
-    lists = encoded.where("words is not null").select("chunk", F.posexplode(F.arrays_zip("words", "learned")).alias("at", "w")).select(
-        "chunk", "at", F.col("w.words").alias("word"), F.col("w.learned").alias("learned"))
-    counts = stage(lists.groupBy("word").agg(F.sum("learned").alias("n")), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    mass = total + 0.5 * (distinct + 1)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (fold("doc_id") == HELD_OUT).alias("held_out"), "text")
+    read = stage(rows.mapInArrow(_read, _ROW), "chunks")
+    buckets = (read.where(F.col("kind") == COUNTS).agg(F.sum("size")).first()[0] or 0) // BUCKET_ENTRIES + 1
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                parts = [(keys[order], n[order], cuts) for keys, n, order, cuts in _split(data, buckets)]
+                for b in range(buckets):
+                    yield _row(chunk, COUNTS, b, 0, [x for keys, n, cuts in parts for x in (pack_sorted(keys[cuts[b]:cuts[b + 1]]), pack(n[cuts[b]:cuts[b + 1]]))])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list = []
+
+        def close(place: int) -> Iterator[pa.RecordBatch]:
+            answers: list = [[] for _ in held]
+            for depth in range(DEPTH + 2):
+                keys, n = [unpack_sorted(d[2 * depth]) for _, d in held], np.concatenate([unpack(d[2 * depth + 1]) for _, d in held]).astype(np.int64)
+                cuts, together = np.cumsum([0, *map(len, keys)]), np.concatenate(keys)
+                if depth <= DEPTH:
+                    found = context_counts(together, n, depth) if len(n) else np.zeros((3, 0), np.int64)
+                else:
+                    distinct, sums = add_up(together, n)
+                    found = sums[None, np.searchsorted(distinct, together)]
+                    yield _row(-1 - place, TOTALS, place, 0, [pack(np.array([sums.sum(), (sums > 0).sum()]))])
+                for k, out in enumerate(answers):
+                    out.extend(pack(f[cuts[k]:cuts[k + 1]]) for f in found)
+            for (chunk, _), out in zip(held, answers):
+                yield _row(chunk, ANSWER, place, 0, out)
+
+        last = None
+        for batch in batches:
+            for chunk, place, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if place != last and held:
+                    yield from close(last)
+                    held.clear()
+                last = place
+                held.append((chunk, data))
+        if held:
+            yield from close(last)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = known = None
+        answers: list = []
         for batch in batches:
-            out: list = []
-            counted = batch.column(6)
-            for k, (_, role, doc_id, outside, value, tokens) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(6)))):
-                if role == 0:
-                    pairs = counted[k].values
-                    n = np.zeros(len(pairs), dtype=np.int64)
-                    n[pairs.field(0).to_numpy()] = pairs.field(1).to_numpy()
-                    logs, known = np.log10((n + 0.5) / mass), n > 0
+            for kind, data in zip(batch.column(1).to_pylist(), batch.column(4).to_pylist()):
+                if kind == ANSWER:
+                    answers.append(data)
+                elif kind == COUNTS:
+                    counts = []
+                    for depth, (keys, _, order, _) in enumerate(_split(data, buckets)):
+                        found = np.empty((3 if depth <= DEPTH else 1, len(keys)), dtype=np.int64)
+                        for k, row in enumerate(found):
+                            row[order] = np.concatenate([unpack(a[3 * depth + k]) for a in answers])
+                        counts.append(found)
+                    answers.clear()
+                    grams, words = (Places(unpack_sorted(data[k])) for k in (0, 2))
+                    likely, seen = log_probabilities(grams.keys, counts[:-1]), counts[-1][0]
+                    logs = np.log10(seen + 0.5)
+                elif kind == TEXTS:
+                    held = pa.ipc.open_stream(data[0]).read_next_batch()
+                    texts = held.column(2).to_pylist()
+                    keys, first = text_grams(texts)
+                    tokens = [words.find(np.append(word_hashes(t), END_TOKEN)) for t in texts]
+                    yield pa.RecordBatch.from_arrays(
+                        [held.column(0), held.column(1), pa.array(map(len, tokens), pa.int64()), pa.array([int((seen[t] > 0).sum()) for t in tokens], pa.int64()),
+                         pa.nulls(len(texts), pa.int64()), pa.array([logs[t].sum() for t in tokens], pa.float64()),
+                         pa.array(np.add.reduceat(likely[grams.find(keys)], first))], schema=_SCORES)
                 else:
-                    at = np.frombuffer(tokens, dtype=np.uint32)
-                    out.append((doc_id, outside, len(at), int(known[at].sum()), total, float(logs[at].sum()), value))
-            yield pa.RecordBatch.from_pylist([dict(zip(result.names, r)) for r in out], schema=result)
-
-    result = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    found = lists.join(counts, on="word").groupBy("chunk").agg(F.collect_list(F.struct("at", "n")).alias("counted"))  # one chunk's words
-    rows = encoded.where("tokens is not null").select("chunk", F.lit(1).alias("role"), "doc_id", "held_out", "score", "tokens")
-    both = found.withColumn("role", F.lit(0)).unionByName(rows, allowMissingColumns=True).select(
-        "chunk", "role", "doc_id", "held_out", "score", "tokens", "counted")
-    return both.repartition("chunk").sortWithinPartitions("chunk", "role").mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+                    total, distinct = unpack(data[0]).tolist()
+                    yield pa.RecordBatch.from_pylist([{"n_known": distinct, "train_tokens": total}], schema=_SCORES)
+
+    sent = read.where(F.col("kind") == COUNTS).select("chunk", "data").mapInArrow(send, _ROW)
+    answered = sent.select("chunk", "bucket", "data").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer, _ROW)
+    scored = stage(read.unionByName(answered).repartition("chunk").sortWithinPartitions("chunk", "kind", "bucket").mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
+    # Rows without n_tokens hold the word totals of a bucket.
+    total, distinct = scored.where("n_tokens is null").agg(F.coalesce(F.sum("train_tokens"), F.lit(0)), F.coalesce(F.sum("n_known"), F.lit(0))).first()
+    mass = float(np.log10(total + 0.5 * (distinct + 1)))
+    return scored.where("n_tokens is not null").withColumns(
+        {"train_tokens": F.lit(total).cast("long"), "base_score": F.col("base_score") - F.col("n_tokens") * mass})
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

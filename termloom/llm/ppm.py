@@ -1,97 +1,127 @@
-"""Prediction by partial matching: a trie of byte contexts up to three symbols deep.
-
-The 62 most frequent bytes, "any other byte" and "end of text" make 64
-symbols, so the whole trie is a table of 64^4 counts: 64 MB however large the
-corpus is.  A context gives each symbol seen in it its share and keeps a share
-for escape in proportion to how many different symbols it has seen; escape
-leads to the next shorter context, where symbols already considered are
-excluded.  Probabilities of all symbols in a context sum to one.
+"""Prediction by partial matching: how likely each byte of a text is after the six symbols before it.
+
+A gram is a symbol with up to six symbols before it, its context.  A context
+gives each symbol the share it had after it in training, and leaves a share to
+the next shorter context in proportion to how many different symbols followed.
+The shortest context leaves its share to all 257 symbols alike: every byte
+value and the end of the text.  Probabilities in a context sum to one.
+
+Grams are numbers with the symbol in the highest bits and the oldest symbol of
+the context in the lowest, so all grams that share a shorter one are neighbours
+when sorted.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 
-SYMBOLS, DEPTH = 64, 3
-END, OTHER = 63, 62
-CELLS = SYMBOLS ** (DEPTH + 1)
-
-
-@dataclass
-class Alphabet:
-    """``symbol`` of every byte value, and log10 of a byte's share among the bytes of its symbol."""
-
-    symbol: np.ndarray
-    within: np.ndarray
+DEPTH, BITS, END = 6, 9, 256
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
-    @staticmethod
-    def from_counts(counts: np.ndarray) -> "Alphabet":
-        order = np.argsort(-counts, kind="stable")
-        symbol, within = np.full(256, OTHER, np.uint8), np.zeros(256)
-        symbol[order[:OTHER]] = np.arange(OTHER)
-        rest = order[OTHER:]
-        within[rest] = np.log10((counts[rest] + 0.5) / (counts[rest] + 0.5).sum())
-        return Alphabet(symbol, within)
 
+def text_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The longest gram of every byte and of the end of each text, and the place of each text's first one.
 
-def contexts(texts: list[bytes], alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trie cells of all symbols of the texts, each closed by its end, with the first cell of each text and the raw bytes.
-
-    Every text starts in the context of three ends, so neighbours in a batch
-    do not influence each other.
+    Every text starts in the context of six ends, so neighbours in a batch do
+    not influence each other.
     """
     gap = b"\0" * DEPTH
-    data = np.frombuffer(gap + gap.join(texts) + gap, dtype=np.uint8)
+    symbols = np.frombuffer(gap + gap.join(texts) + gap, dtype=np.uint8).astype(np.uint64)
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    ends = DEPTH + np.cumsum(sizes + DEPTH) - DEPTH
-    symbols = alphabet.symbol[data].astype(np.int32)
+    ends = np.cumsum(sizes + DEPTH)
     symbols[:DEPTH] = END
     for k in range(DEPTH):
         symbols[ends + k] = END
-    cells = symbols[DEPTH:].copy()
+    grams = symbols[DEPTH:] << np.uint64(BITS * DEPTH)
     for k in range(1, DEPTH + 1):
-        cells += symbols[DEPTH - k:len(symbols) - k] << (6 * k)
-    keep = np.ones(len(cells), dtype=bool)
+        grams |= symbols[DEPTH - k:len(symbols) - k] << np.uint64(BITS * (DEPTH - k))
+    keep = np.ones(len(grams), dtype=bool)
     for k in range(1, DEPTH):
         keep[ends + k - DEPTH] = False
-    return cells[keep], np.cumsum(sizes + 1) - sizes - 1, sizes
-
-
-def _with_exclusion(levels: list[np.ndarray]) -> np.ndarray:
-    """Probabilities from counts of ever shorter contexts, which broadcast to the first one's shape."""
-    shape = levels[0].shape
-    p, open_ = np.zeros(shape, np.float32), np.ones(shape, dtype=bool)
-    left = np.ones(shape[:-1] + (1,), np.float32)
-    for counts in levels:
-        seen = np.where(open_, counts, 0)
-        n, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        escape = np.where(kinds == open_.sum(-1, keepdims=True), 0, kinds)  # nothing left to escape to
-        total = np.maximum(n + escape, 1)
-        p += left * seen / total
-        left = np.where(n > 0, left * escape / total, left).astype(np.float32)
-        open_ &= seen == 0
-    return p + left * open_ / np.maximum(open_.sum(-1, keepdims=True), 1)
-
-
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of every cell of the trie, from its counts."""
-    by = counts.reshape((SYMBOLS,) * (DEPTH + 1))
-    two = by.sum(axis=0)
-    one = two.sum(axis=0)
-    none = one.sum(axis=0)
-    table = np.empty(by.shape, np.float32)
-    for a in range(SYMBOLS):
-        table[a] = np.log10(np.maximum(_with_exclusion([by[a], two, one[None], none[None, None]]), 1e-30))
-    return table.reshape(-1)
-
-
-def text_scores(texts: list[bytes], alphabet: Alphabet, table: np.ndarray) -> np.ndarray:
-    """log10 probability of each text."""
-    cells, first, sizes = contexts(texts, alphabet)
-    scores = np.add.reduceat(table[cells].astype(np.float64), first)
-    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    other = np.flatnonzero(alphabet.symbol[data] == OTHER)
-    owner = np.searchsorted(np.cumsum(sizes), other, side="right")
-    return scores + np.bincount(owner, weights=alphabet.within[data[other]], minlength=len(texts))
+    return grams[keep], np.cumsum(sizes + 1) - sizes - 1
+
+
+def starts(ordered: np.ndarray) -> np.ndarray:
+    """Marks the first of each run of equal values."""
+    new = np.ones(len(ordered), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    return new
+
+
+def add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(starts(keys))
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def shorter(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams with ``depth`` symbols of context, and where the run of each starts in the sorted longest grams."""
+    short = grams >> np.uint64(BITS * (DEPTH - depth))
+    first = np.flatnonzero(starts(short))
+    return short[first], first
+
+
+def context(grams: np.ndarray, depth: int) -> np.ndarray:
+    return grams & np.uint64((1 << BITS * depth) - 1)
+
+
+def bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """An even split of contexts or words."""
+    mixed = (keys ^ (keys >> np.uint64(31))) * _MIX
+    return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
+
+def context_counts(grams: np.ndarray, n: np.ndarray, depth: int) -> np.ndarray:
+    """Three counts for each gram: its own, its context's, and how many different symbols followed that context.
+
+    Grams may repeat; their counts ``n`` are added up.
+    """
+    by_context = context(grams, depth) << np.uint64(BITS) | grams >> np.uint64(BITS * depth)
+    order = np.argsort(by_context)
+    by_context, n = by_context[order], n[order]
+    new, opens = starts(by_context), starts(by_context >> np.uint64(BITS))
+    own = np.add.reduceat(n, np.flatnonzero(new))[np.cumsum(new) - 1]
+    first, at = np.flatnonzero(opens), np.cumsum(opens) - 1
+    found = np.empty((3, len(grams)), dtype=np.int64)
+    found[:, order] = own, np.add.reduceat(n, first)[at], np.add.reduceat((new & (own > 0)).astype(np.int64), first)[at]
+    return found
+
+
+def log_probabilities(grams: np.ndarray, counts: list[np.ndarray]) -> np.ndarray:
+    """log10 probability of the symbol of each sorted longest gram; ``counts`` holds the context counts of each depth."""
+    p = np.full(len(grams), 1 / (END + 1))
+    for depth, (own, total, kinds) in enumerate(counts):
+        first = shorter(grams, depth)[1]
+        runs = np.diff(first, append=len(grams))
+        weight = np.maximum(total + kinds, 1)
+        p = np.repeat(own / weight, runs) + np.repeat(np.where(total > 0, kinds / weight, 1.0), runs) * p
+    return np.log10(p)
+
+
+class Places:
+    """Finds the places of keys in an array of distinct keys that holds them all."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.bits = keys, max(4, int(2 * len(keys)).bit_length())
+        self.slots = np.full(1 << self.bits, -1, dtype=np.int32)
+        left, slot = np.arange(len(keys), dtype=np.int32), self._slot(keys)
+        while len(left):
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = left[free]
+            lost = self.slots[slot] != left
+            left, slot = left[lost], (slot[lost] + 1) & (len(self.slots) - 1)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (((keys ^ (keys >> np.uint64(31))) * _MIX) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        slot = self._slot(keys)
+        at = self.slots[slot]
+        wrong = np.flatnonzero(self.keys[at] != keys)
+        while len(wrong):
+            slot[wrong] = (slot[wrong] + 1) & (len(self.slots) - 1)
+            at[wrong] = self.slots[slot[wrong]]
+            wrong = wrong[self.keys[at[wrong]] != keys[wrong]]
+        return at

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pytest
 
 from termloom.llm import (
-    decontamination, fingerprints, iblt, language_model, licenses, mixing, near_dedup, pii, ppm, quality, sharding, toxicity,
+    decontamination, fingerprints, iblt, language_model, licenses, mixing, near_dedup, pii, quality, sharding, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, label int, row string, score double"
@@ -183,18 +184,38 @@ def test_personal_data_in_long_and_odd_texts(spark, docs):
     assert len(odd) == docs.count() and {r.base_sha256 for r in odd if not r.spans} == {sha256(b"").hexdigest()}
 
 
-def test_byte_model_is_a_distribution_and_scores_texts_alone():
-    texts = [b"abracadabra", b"", "né à".encode(), b"abra"]
-    alphabet = ppm.Alphabet.from_counts(np.bincount(np.frombuffer(b"".join(texts), np.uint8), minlength=256))
-    counts = np.zeros(ppm.CELLS, np.float32)
-    np.add.at(counts, ppm.contexts(texts, alphabet)[0], 1)
-    table = ppm.log_probabilities(counts)
-    assert np.allclose((10.0 ** table.reshape(-1, ppm.SYMBOLS)).sum(axis=1), 1, atol=1e-5)
-    assert np.allclose(ppm.text_scores(texts, alphabet, table), [ppm.text_scores([t], alphabet, table)[0] for t in texts])
+def byte_score(text, known):
+    """log10 probability of a text by following the definition over plain dictionaries."""
+    after = {}
+    for t in known:
+        symbols = [256] * 6 + list(t) + [256]
+        for i in range(6, len(symbols)):
+            for k in range(7):
+                after.setdefault(tuple(symbols[i - k:i]), Counter())[symbols[i]] += 1
+    symbols, total = [256] * 6 + list(text) + [256], 0.0
+    for i in range(6, len(symbols)):
+        p = 1 / 257
+        for k in range(7):
+            seen = after.get(tuple(symbols[i - k:i]))
+            if seen:
+                p = (seen[symbols[i]] + len(seen) * p) / (seen.total() + len(seen))
+        total += np.log10(p)
+    return total
+
+
+def test_byte_scores_use_long_contexts_in_any_script(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_ENTRIES", 500)
+    rng = random.Random(9)
+    texts = ["".join(rng.choice(["кот ", "дом ", "né à ", "abra", "cad\0", "東京", "大阪"]) for _ in range(rng.randrange(30))) for _ in range(40)]
+    outside = [crc32(str(i).encode()) % 5 == 1 for i in range(40)]
+    known = [t.encode() for t, out in zip(texts, outside) if not out]
+    got = language_model.language_model_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    assert len(got) == 40 and [r.held_out for r in sorted(got)] == outside
+    assert np.allclose([r.score for r in sorted(got)], [byte_score(t.encode(), known) for t in texts])
+    assert language_model.language_model_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_word_scores_equal_direct_counting(docs, rows):
-    from zlib import crc32
     tokens = [(r[0], (r[1] or "").lower().split() + [None]) for r in rows]
     outside = lambda d: crc32(str("" if d is None else d).encode()) % 5 == 1
     counts = Counter(w for d, t in tokens if not outside(d) for w in t)
