@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
@@ -24,8 +25,8 @@ from pyspark.sql.types import IntegerType
 from termloom.llm import iblt
 from termloom.llm.common import table
 
-#: Cells in each of the three parts of a stored fingerprint.
-STORED_WIDTH = 4
+#: Cells in each part of a sketch beyond half a cell for each paragraph: in small sketches, keys often share all their cells.
+SPARE_WIDTH = 8
 #: A paragraph ends after a word whose hash is a multiple of this.
 PARAGRAPH = 4
 GROUP_CHARS = 1 << 20
@@ -49,21 +50,52 @@ def paragraphs(text: str) -> np.ndarray:
     return digest + (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64) * _MIX
 
 
-def fingerprints(sets: list[np.ndarray]) -> list[str]:
-    """The stored sketch of each set as text."""
-    sizes = [len(s) for s in sets]
-    width = np.full(len(sets), STORED_WIDTH, dtype=np.int64)
-    keys = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-    cells = iblt.sketch(keys, np.repeat(np.arange(len(sets)), sizes), np.ones(len(keys), np.int64), width)
-    packed = np.stack([cells[0].astype(np.uint64), cells[1], cells[2]], axis=1).reshape(len(sets), -1)
-    return [base64.b85encode(row.tobytes()).decode() for row in packed]
+def widths(sizes: np.ndarray) -> np.ndarray:
+    """Cells per part, a power of two, from which a difference of ``sizes`` paragraphs can be recovered."""
+    return 1 << np.ceil(np.log2(sizes / 2 + SPARE_WIDTH)).astype(np.int64)
 
 
-def likeness(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+@dataclass
+class Sketches:
+    """The sketches of many paragraph sets, one after the other, with the cells per part of each."""
+
+    cells: tuple[np.ndarray, ...]
+    width: np.ndarray
+
+    @staticmethod
+    def of(sets: list[np.ndarray]) -> "Sketches":
+        sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        keys = np.concatenate(sets)
+        return Sketches(iblt.sketch(keys, np.repeat(np.arange(len(sets)), sizes), np.ones(len(keys), np.int64), widths(sizes)), widths(sizes))
+
+    def texts(self) -> list[str]:
+        """Each sketch as text, the stored fingerprint."""
+        packed = np.stack([c.view(np.uint64) for c in self.cells], axis=1)
+        ends = np.cumsum(iblt.PLACES * self.width)
+        return [base64.b64encode(packed[end - iblt.PLACES * w:end]).decode() for end, w in zip(ends, self.width)]
+
+    @staticmethod
+    def read(stored: list[str]) -> "Sketches":
+        packed = [np.frombuffer(base64.b64decode(s), dtype=np.uint64).reshape(-1, 3) for s in stored]
+        count, sums, checks = np.ascontiguousarray(np.concatenate(packed).T)
+        return Sketches((count.view(np.int64), sums, checks), np.array([len(p) // iblt.PLACES for p in packed]))
+
+    def differences(self, other: "Sketches") -> tuple[np.ndarray, np.ndarray]:
+        """How many paragraphs differ between the sketches of each pair, and whether all of them were recovered."""
+        width = np.minimum(self.width, other.width)
+        pairs = zip(iblt.narrowed(self.cells, self.width, width), iblt.narrowed(other.cells, other.width, width))
+        _, owner, _, whole = iblt.peel(*(x - y for x, y in pairs), width)
+        return np.bincount(owner, minlength=len(width)), whole
+
+
+def likeness(a: list[np.ndarray], b: list[np.ndarray], sketch_a: Sketches, sketch_b: Sketches) -> np.ndarray:
     """Share of paragraphs that both have, from 0 to 1; two empty texts are alike."""
-    only_a, only_b = iblt.differences(a, b)
+    differ, whole = sketch_a.differences(sketch_b)
     total = np.array([len(x) + len(y) for x, y in zip(a, b)])
-    return np.where(total == 0, 1.0, 1 - (only_a + only_b) / np.maximum(total, 1))
+    again = np.flatnonzero(~whole)
+    if len(again):
+        differ[again] = sum(iblt.differences([a[i] for i in again], [b[i] for i in again], widths(total[again])))
+    return np.where(total == 0, 1.0, 1 - differ / np.maximum(total, 1))
 
 
 def edited(text: str, following: str) -> str:
@@ -76,10 +108,11 @@ def _compare(pairs: list[tuple]) -> pa.RecordBatch:
     ids, texts, following = zip(*pairs)
     changed = [edited(t, n) for t, n in zip(texts, following)]
     a, b, c = ([paragraphs(t) for t in some] for some in (texts, changed, following))
+    of_a, of_b, of_c = map(Sketches.of, (a, b, c))
     return pa.RecordBatch.from_arrays(
         [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
-         pa.array([sha256(t.encode()).hexdigest() for t in changed]), pa.array(fingerprints(a)), pa.array(fingerprints(b)),
-         pa.array(likeness(a, b)), pa.array(likeness(a, c))],
+         pa.array([sha256(t.encode()).hexdigest() for t in changed]), pa.array(of_a.texts()), pa.array(of_b.texts()),
+         pa.array(likeness(a, b, of_a, of_b)), pa.array(likeness(a, c, of_a, of_c))],
         ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 

@@ -40,6 +40,20 @@ def sketch(keys: np.ndarray, owner: np.ndarray, sign: np.ndarray, width: np.ndar
     return count, sums, checks
 
 
+def narrowed(cells: tuple[np.ndarray, ...], width: np.ndarray, narrow: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same sets in sketches of ``narrow`` cells per part, each a divisor of its ``width``."""
+    if np.array_equal(width, narrow):
+        return cells
+    first, to = (np.cumsum(PLACES * w) - PLACES * w for w in (width, narrow))
+    owner = np.repeat(np.arange(len(width)), PLACES * width)
+    part, at = np.divmod(np.arange(len(owner)) - first[owner], width[owner])
+    at = to[owner] + part * narrow[owner] + at % narrow[owner]
+    folded = tuple(np.zeros(int((PLACES * narrow).sum()), c.dtype) for c in cells)
+    for out, values in zip(folded, cells):
+        np.add.at(out, at, values)
+    return folded
+
+
 def peel(count: np.ndarray, sums: np.ndarray, checks: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Recovered ``(keys, owner, sign)`` and, for each set, whether its whole difference was recovered."""
     first = np.cumsum(PLACES * width) - PLACES * width
@@ -69,23 +83,22 @@ def peel(count: np.ndarray, sums: np.ndarray, checks: np.ndarray, width: np.ndar
     return *joined, left == 0
 
 
-def differences(a: list[np.ndarray], b: list[np.ndarray], width: int = 16, growth: int = 4) -> tuple[np.ndarray, np.ndarray]:
+def differences(a: list[np.ndarray], b: list[np.ndarray], width: int | np.ndarray = 16, growth: int = 4) -> tuple[np.ndarray, np.ndarray]:
     """How many keys only ``a[i]`` and only ``b[i]`` hold.
 
-    All pairs start with small sketches.  Pairs whose difference does not come
+    Pairs start with sketches of ``width`` cells per part.  Pairs whose difference does not come
     out whole are sketched again ``growth`` times larger.
     """
     only_a, only_b = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
-    todo = np.arange(len(a))
+    todo, width = np.arange(len(a)), np.full(len(a), width, dtype=np.int64)
     while len(todo):
         sizes = [len(a[i]) for i in todo], [len(b[i]) for i in todo]
         keys = np.concatenate([a[i] for i in todo] + [b[i] for i in todo])
         owner = np.concatenate([np.repeat(np.arange(len(todo)), n) for n in sizes])
         sign = np.repeat(np.array([1, -1]), [sum(sizes[0]), sum(sizes[1])])
-        widths = np.full(len(todo), width, dtype=np.int64)
-        _, owners, signs, whole = peel(*sketch(keys, owner, sign, widths), widths)
+        _, owners, signs, whole = peel(*sketch(keys, owner, sign, width), width)
         n = len(todo)
         up, down = np.bincount(owners[signs > 0], minlength=n), np.bincount(owners[signs < 0], minlength=n)
         only_a[todo[whole]], only_b[todo[whole]] = up[whole], down[whole]
-        todo, width = todo[~whole], width * growth
+        todo, width = todo[~whole], width[~whole] * growth
     return only_a, only_b

@@ -297,3 +297,15 @@ def test_every_document_meets_the_next_one(docs, rows):
         assert (got[r[0]].near_next == 1) == (Counter(text.split()) == Counter(after.split()))
     assert fingerprints.compare_with_next(docs).count() == docs.count()
     assert fingerprints.compare_with_next(docs.limit(0)).count() == 0
+
+
+def test_stored_fingerprints_give_the_likeness_of_long_texts(spark):
+    rng = random.Random(10)
+    texts = [sentence(rng, n) for n in (40, 400, 3000, 900, 5000)]
+    got = fingerprints.compare_with_next(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    one, other = (fingerprints.Sketches.read([r[name] for r in got]) for name in ("fingerprint", "edited_fingerprint"))
+    differ, whole = one.differences(other)
+    for r, n, complete in zip(got, differ, whole):
+        text, after = texts[r.doc_id], texts[r.doc_id - 1]
+        a, b = (set(fingerprints.paragraphs(t).tolist()) for t in (text, fingerprints.edited(text, after)))
+        assert complete and n == len(a ^ b) and np.isclose(r.near_edited, 1 - n / (len(a) + len(b)))
