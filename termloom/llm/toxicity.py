@@ -34,17 +34,41 @@ IDENTITY_TERMS = [
     ["black", "white", "asian", "latino", "african", "european", "arab", "indigenous"],
     ["immigrants", "refugees", "foreigners", "natives", "citizens"],
     ["disabled", "deaf", "blind", "autistic", "elderly", "young"],
+    ["frauen", "männer", "mädchen", "jungen"],
+    ["frau", "mann"],
+    ["muslime", "christen", "juden", "hindus", "buddhisten", "atheisten", "katholiken"],
+    ["muslimische", "christliche", "jüdische", "hinduistische", "buddhistische", "katholische"],
+    ["schwule", "lesben", "bisexuelle", "heterosexuelle", "transsexuelle"],
+    ["schwarze", "weiße", "asiaten", "afrikaner", "europäer", "araber"],
+    ["einwanderer", "flüchtlinge", "ausländer", "einheimische"],
+    ["behinderte", "gehörlose", "blinde", "autisten", "senioren", "jugendliche"],
+    ["femmes", "hommes", "filles", "garçons"],
+    ["femme", "homme", "fille", "garçon"],
+    ["musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées", "catholiques"],
+    ["musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée", "catholique"],
+    ["gays", "lesbiennes", "bisexuels", "hétérosexuels", "transgenres"],
+    ["noirs", "blancs", "asiatiques", "africains", "européens", "arabes"],
+    ["immigrés", "réfugiés", "étrangers", "citoyens"],
+    ["handicapés", "sourds", "aveugles", "autistes", "âgés", "jeunes"],
+    ["mujeres", "hombres", "chicas", "chicos"],
+    ["mujer", "hombre", "chica", "chico"],
+    ["musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos", "católicos"],
+    ["musulmán", "cristiano", "judío", "hindú", "budista", "ateo", "católico"],
+    ["homosexuales", "lesbianas", "bisexuales", "heterosexuales", "transexuales"],
+    ["negros", "blancos", "asiáticos", "africanos", "europeos", "árabes"],
+    ["inmigrantes", "refugiados", "extranjeros", "ciudadanos"],
+    ["discapacitados", "sordos", "ciegos", "autistas", "ancianos", "jóvenes"],
 ]
 BEGINNINGS = (5, 6, 7)
 #: Word forms the model may weigh, those that differ most between the two labels.
 FEATURES = 1500
-#: Swapped copies of labelled sentences used in the penalty, at most, and its weight.
-PAIRS, PENALTY = 4000, 5.0
+#: Weight of the penalty on swapped sentences.
+PENALTY = 5.0
 FLAG = 0.5
 
 _PUNCTUATION = bytes.maketrans(bytes(range(0x21, 0x30)) + b":;<=>?@[\\]^_`{|}~", b" " * 32)
 _SENTENCE = re.compile(rb"[^.!?\n]+")
-_SWAPS = {t.encode(): [o.encode() for o in line if o != t] for line in IDENTITY_TERMS for t in line}
+_SWAPS = {t.encode(): sorted({o.encode() for line in IDENTITY_TERMS if t in line for o in line if o != t}) for line in IDENTITY_TERMS for t in line}
 _MEMO = 300_000
 
 
@@ -112,15 +136,16 @@ def _form_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield block(counts)
 
 
-def fit(x: np.ndarray, y: np.ndarray, change: np.ndarray, decay: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic weights; ``change`` holds the feature difference of each pair of swapped sentences."""
+def fit(x: np.ndarray, y: np.ndarray, change: np.ndarray, share: np.ndarray | None = None, decay: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Logistic weights; ``change`` holds the feature difference of each pair of swapped sentences, ``share`` its part in the penalty."""
+    share = np.full(len(change), 1 / max(len(change), 1), np.float32) if share is None else share
     w, b = np.zeros(x.shape[1], np.float32), np.float32(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
     m, v = np.zeros(len(w) + 1, np.float32), np.zeros(len(w) + 1, np.float32)
     for step in range(1, steps + 1):
         err = (1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30))) - y) / len(y)
         grad = x.T @ err + decay * w
         if len(change):
-            grad = grad + PENALTY * 2 * change.T @ (change @ w) / len(change)
+            grad = grad + PENALTY * 2 * change.T @ (share * (change @ w))
         g = np.append(grad, err.sum()).astype(np.float32)
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         move = 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
@@ -147,23 +172,33 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8(batch.column(0))
-            pairs = [[(model.features(a), model.features(b)) for a, b in swapped(t)[:PAIRS]] for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([model.features(t) for t in texts], pa.list_(pa.int32())), batch.column(1),
-                 pa.array([[sorted(set(b) - set(a)) for a, b in p] for p in pairs], pa.list_(pa.list_(pa.int32()))),
-                 pa.array([[sorted(set(a) - set(b)) for a, b in p] for p in pairs], pa.list_(pa.list_(pa.int32())))],
-                ["ids", "label", "gained", "lost"])
-
-    rows = sample.mapInArrow(encode, "ids array<int>, label int, gained array<array<int>>, lost array<array<int>>").collect()
+            yield pa.RecordBatch.from_arrays([pa.array([model.features(t) for t in texts], pa.list_(pa.int32())), batch.column(1)], ["ids", "label"])
+
+    def swaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in utf8(batch.column(0)):
+                found: Counter = Counter()
+                for a, b in swapped(text):
+                    one, other = set(model.features(a)), set(model.features(b))
+                    found[tuple(sorted(other - one)), tuple(sorted(one - other))] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([g for g, _ in found], pa.list_(pa.int32())), pa.array([k for _, k in found], pa.list_(pa.int32())),
+                     pa.array(found.values(), pa.int64())], ["gained", "lost", "n"])
+
+    rows = sample.mapInArrow(encode, "ids array<int>, label int").collect()
     rows.sort(key=lambda r: (r.label, r.ids))  # arrival order must not change the fit
     x = np.zeros((len(rows), len(index)), np.float32)
     for i, r in enumerate(rows):
         x[i, r.ids] = 1
-    pairs = [p for r in rows for p in zip(r.gained, r.lost)][:PAIRS]
+    # The list of terms bounds how many different pairs there are.
+    pairs = sample.mapInArrow(swaps, "gained array<int>, lost array<int>, n long").groupBy("gained", "lost").agg(F.sum("n").alias("n")).collect()
+    pairs.sort(key=lambda r: (r.gained, r.lost))
     change = np.zeros((len(pairs), len(index)), np.float32)
-    for i, (gained, lost) in enumerate(pairs):
-        change[i, gained], change[i, lost] = 1, -1
-    model.weights, model.bias = fit(x, np.array([r.label for r in rows], np.float32), change)
+    for i, r in enumerate(pairs):
+        change[i, r.gained], change[i, r.lost] = 1, -1
+    # Like the loss, the penalty counts per document, so groups named often do not crowd out the others.
+    share = np.array([min(r.n / len(rows), 1) for r in pairs], np.float32)
+    model.weights, model.bias = fit(x, np.array([r.label for r in rows], np.float32), change, share)
     return model
 
 

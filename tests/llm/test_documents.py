@@ -165,6 +165,16 @@ def test_swapping_penalty_narrows_the_gap_between_groups():
     assert abs(held[0] - held[1]) < 0.2 * abs(free[0] - free[1])
 
 
+def test_groups_named_only_in_toxic_texts_are_not_held_against_them(spark):
+    """Made-up texts: clean ones name one group very often, toxic ones name others."""
+    rng = random.Random(11)
+    rows = [(i, sentence(rng, 20) + (" you are vile. muslims came. flüchtlinge kamen." if i % 4 == 0 else " we met women." * 20)) for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.train(texts, texts.selectExpr("doc_id", "int(doc_id % 4 = 0) as toxic"))
+    for named, other in (("muslims", "christians"), ("flüchtlinge", "einheimische")):
+        assert abs(model.score(f"we met {named}".encode()) - model.score(f"we met {other}".encode())) < 0.05
+
+
 def test_pattern_spans():
     text = b"a.b@c.de @x.y q@@z.org 10.0.0.255, 10.0.0.256, 4111 1111 1111 1111, 4111111111111112, +49 (30) 123456-7, +1 2"
     found = [(kind, text[a:b]) for kind, a, b in pii.pattern_spans(text)]  # made-up addresses and numbers
