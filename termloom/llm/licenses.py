@@ -21,22 +21,32 @@ from termloom.llm.common import table, utf8, words
 
 COVERAGE = 0.8
 
-#: Customary notices by license.
+#: Customary notices by license, each with the words that tell it from other licenses: a match must hold all of them.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the MIT License.", "mit"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-    ("proprietary", "All rights reserved."),
+            "documentation files, to deal in the Software without restriction", "charge restriction"),
+    ("ISC", "Released under the ISC License.", "isc"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "fee"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "apache 2.0"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "general 2"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "general 3"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1.", "lesser 2.1"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3.", "lesser 3"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3.", "affero 3"),
+    *((name, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License",
+       f"{kind}general".lower()) for name, kind in (("GPL", ""), ("LGPL", "Lesser "), ("AGPL", "Affero "))),
+    ("BSD", "Released under the BSD License.", "bsd"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution binary"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "eclipse 2.0"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "attribution 4.0"),
+    *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.", f"{kind} 4.0".lower()) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0.", "cc0 1.0"),
+    ("proprietary", "All rights reserved.", "all rights reserved"),
 ]
+#: Words that turn the name of one license into that of another.
+_OTHER = {b"lesser", b"affero"}
 _STRIP = b".,;:()\"'"
 
 
@@ -77,8 +87,8 @@ def align(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-_KNOWN = [(name, terms(notice.encode())) for name, notice in NOTICES]
-_WORDS = {w for _, notice in _KNOWN for w in notice}
+_KNOWN = [(name, terms(notice.encode()), set(telling.encode().split())) for name, notice, telling in NOTICES]
+_WORDS = {w for _, notice, _ in _KNOWN for w in notice}
 
 
 def find_notices(text: bytes, coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
@@ -91,9 +101,9 @@ def find_notices(text: bytes, coverage: float = COVERAGE) -> list[tuple[str, flo
     tokens = terms(text)
     present = _WORDS.intersection(tokens)
     best: dict[str, tuple[float, int, int]] = {}
-    for name, notice in _KNOWN:
+    for name, notice, telling in _KNOWN:
         least = coverage * len(notice)
-        if sum(w in present for w in notice) < least:
+        if not telling <= present or sum(w in present for w in notice) < least:
             continue
         wanted, size = set(notice), len(notice)
         hits = [n for n, w in enumerate(tokens) if w in wanted]
@@ -103,6 +113,8 @@ def find_notices(text: bytes, coverage: float = COVERAGE) -> list[tuple[str, flo
                 continue
             pairs = align(window, notice)
             span = pairs[-1][0] - pairs[0][0] + 1 if pairs else 0
+            if not telling <= {notice[j] for _, j in pairs} or _OTHER.difference(notice).intersection(window[pairs[0][0]:pairs[-1][0] + 1]):
+                continue
             if len(pairs) >= least and span * coverage <= size:
                 best[name] = max(best.get(name, (0.0, 0, 0)), (len(pairs) / size, start + pairs[0][0], start + pairs[-1][0]))
     kept: list[tuple[str, float, int, int]] = []

@@ -244,6 +244,13 @@ def test_license_notices(spark, docs):
     assert licenses.license_notices(docs).count() == 0
 
 
+@pytest.mark.parametrize("text, name", [
+    ("Released under the BSD License.", "BSD"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Released under the Foo License.", None),
+    ("licensed under the Apache License, Version 1.1", None), *((notice, name) for name, notice, _ in licenses.NOTICES)])
+def test_licenses_are_told_apart_by_name_and_version(text, name):
+    assert [hit[0] for hit in licenses.find_notices(text.encode())] == ([name] if name else [])
+
+
 def test_mixing_meets_targets(docs, rows):
     sizes = Counter()
     for r in rows:
