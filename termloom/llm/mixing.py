@@ -45,7 +45,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     share = left / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
     shared = ranked.withColumn("share", share).withColumn("full", F.col("fill") <= F.col("share"))
-    final = F.min(F.when(~F.col("full"), F.struct("fill", "source", "share"))).over(everything)["share"]
+    # The first source that is not full has the largest share of those that are not.
+    final = F.max(F.when(~F.col("full"), F.col("share"))).over(everything)
     return shared.select("source", "source_size", F.when(F.col("full"), F.col("limit")).otherwise(final * F.col("weight")).alias("target"))
 
 
