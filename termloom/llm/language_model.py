@@ -27,7 +27,7 @@ from termloom.llm.ppm import DEPTH, Places, add_up, bucket, context, context_cou
 from termloom.sources.staging import stage
 
 HELD_OUT = 1
-GROUP_BYTES, CHUNK_BYTES = 1 << 20, 32 << 20
+GROUP_BYTES, CHUNK_BYTES = 1 << 20, 12 << 20
 #: Distinct grams and words of all chunks that one bucket adds up, about.
 BUCKET_ENTRIES = 1_000_000
 #: The end of a text counts as a token; no word holds a line feed.
@@ -66,14 +66,31 @@ def _row(chunk: int, kind: int, place: int, size: int, data: list[bytes]) -> pa.
          pa.array([data], pa.list_(pa.binary()))], ["chunk", "kind", "bucket", "size", "data"])
 
 
+class Tally:
+    """Adds up counts by key.  Equal keys are joined whenever the new ones outnumber the distinct ones, so repeats take no memory."""
+
+    def __init__(self):
+        self.found, self.new, self.distinct = [], 0, 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self.found.append((keys, n))
+        self.new += len(keys)
+        if self.new > self.distinct:
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        self.found = [add_up(*map(np.concatenate, zip(*self.found)))]
+        self.new, self.distinct = 0, len(self.found[0][0])
+        return self.found[0]
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packed texts, and for each chunk of them its distinct grams and words with their training counts."""
     chunk, size = TaskContext.get().partitionId() << 32, 0
-    grams: list = []
-    tokens: list = []
+    grams, tokens = Tally(), Tally()
 
     def close() -> pa.RecordBatch:
-        lists = [add_up(*map(np.concatenate, zip(*found))) for found in (grams, tokens)]
+        lists = grams.total(), tokens.total()
         return _row(chunk, COUNTS, 0, sum(len(keys) for keys, _ in lists), [x for keys, n in lists for x in (pack_sorted(keys), pack(n))])
 
     for batch in batches:
@@ -88,16 +105,15 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = keys << np.uint64(1) | np.repeat(known[i:j], np.diff(first, append=len(keys))).astype(np.uint64)
             keys.sort()
             at = np.flatnonzero(np.diff(keys >> np.uint64(1), prepend=~np.uint64(0)))
-            grams.append((keys[at] >> np.uint64(1), np.add.reduceat((keys & np.uint64(1)).astype(np.int64), at)))
+            grams.add(keys[at] >> np.uint64(1), np.add.reduceat((keys & np.uint64(1)).astype(np.int64), at))
             hashes = [np.append(word_hashes(t), END_TOKEN) for t in texts[i:j]]
-            tokens.append(add_up(np.concatenate(hashes), np.repeat(known[i:j], [len(h) for h in hashes]).astype(np.int64)))
+            tokens.add(np.concatenate(hashes), np.repeat(known[i:j], [len(h) for h in hashes]).astype(np.int64))
             size += sum(map(len, texts[i:j]))
             if size >= CHUNK_BYTES:
                 yield close()
-                grams.clear()
-                tokens.clear()
+                grams, tokens = Tally(), Tally()
                 chunk, size = chunk + 1, 0
-    if grams:
+    if grams.found:
         yield close()
 
 
@@ -129,7 +145,8 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 parts = [(keys[order], n[order], cuts) for keys, n, order, cuts in _split(data, buckets)]
-                for b in range(buckets):
+                # Only buckets that get something, so there are never more rows than grams and words.
+                for b in np.flatnonzero(sum(np.diff(cuts) for _, _, cuts in parts)).tolist():
                     yield _row(chunk, COUNTS, b, 0, [x for keys, n, cuts in parts for x in (pack_sorted(keys[cuts[b]:cuts[b + 1]]), pack(n[cuts[b]:cuts[b + 1]]))])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

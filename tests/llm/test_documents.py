@@ -251,6 +251,15 @@ def test_licenses_are_told_apart_by_name_and_version(text, name):
     assert [hit[0] for hit in licenses.find_notices(text.encode())] == ([name] if name else [])
 
 
+@pytest.mark.parametrize("names", ["abc", "ab", "abcdef"])
+def test_sources_of_equal_size_share_everything(spark, names):
+    """The null source, which sorts last by name, counts like any other."""
+    sizes = spark.createDataFrame([(s, 100) for s in [*names, None]], "source string, source_size long")
+    got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
+    weights = [(5, 2, 1)[i % 3] for i in range(len(names) + 1)]
+    assert got == pytest.approx({s: min(300, 100 * len(weights) * w / sum(weights)) for s, w in zip([*names, None], weights)})
+
+
 def test_mixing_meets_targets(docs, rows):
     sizes = Counter()
     for r in rows:
