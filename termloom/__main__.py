@@ -17,10 +17,10 @@ import argparse
 import inspect
 import sys
 
-from termloom.plans import corpus, documents, messages, retrieval, streams, text_folders, tuples, vocabulary
+from termloom.plans import corpus, documents, messages, retrieval, stored_index, streams, text_folders, tuples, vocabulary
 from termloom.sources import sinks
 
-MODULES = [documents, corpus, tuples, messages, streams, retrieval, vocabulary, text_folders]
+MODULES = [documents, corpus, tuples, messages, streams, retrieval, vocabulary, stored_index, text_folders]
 
 #: The text form of each job that has one.  Jobs whose rows carry more than a line can hold (blocks, windows) have none.
 LINE_WRITERS = {
@@ -43,6 +43,7 @@ LINE_WRITERS = {
     "posting_occurrences": sinks.write_posting_tuples,
     "term_frequencies": sinks.write_posting_tuples,
     "collection_stats_report": sinks.write_collection_stats,
+    "document_line_stats": sinks.write_collection_stats,
     "running_collection_stats": sinks.write_collection_stats,
 }
 

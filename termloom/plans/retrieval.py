@@ -17,6 +17,7 @@ from termloom.operators import duplicates as D
 from termloom.operators import postings as P
 from termloom.operators import scoring as S
 from termloom.operators import search as Q
+from termloom.operators.similar import document_vectors, most_similar
 from termloom.plans.documents import DOC_TOKENS_CTE
 from termloom.sources import tables
 from termloom.sources.staging import stage
@@ -25,6 +26,8 @@ from termloom.sources.staging import stage
 MIN_BIGRAM_DOCS = 5
 # Heavy hitters: terms above this share of all tokens.
 HEAVY_HITTER_SHARE = 0.001
+# Terms that the sketch of frequent terms holds.
+TRACKED_TERMS = 200_000
 # Relative standard deviation of the distinct-term sketch.
 DISTINCT_RSD = 0.01
 # Quantiles of document length, and the sketch accuracy (1/accuracy is the rank error).
@@ -81,6 +84,13 @@ def tf_idf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.tf_idf_vectors(postings, n)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each one by TF-IDF cosine, to offer beside a search hit."""
+    postings, docs = _staged_index(spark, data_dir, "similar_documents")
+    n, _ = _collection(docs)
+    return most_similar(document_vectors(S.tf_idf_vectors(postings, n)))
+
+
 # ---------------------------------------------------------------- search
 
 def bm25_search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,16 +168,16 @@ def approx_doc_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terms above 0.1% of all tokens with their counts.
+    """Terms above 0.1% of all tokens with their counts, from one scan and one sketch per task.
 
-    Counts are exact: partial aggregation already bounds each task's state
-    by its distinct terms, and the threshold is one scalar over the counts.
+    The sketch never counts too little, and too much by a few hundred-thousandths
+    of all tokens at most, so no frequent term is missed.  Its size is fixed; as
+    long as it holds every term, counts are exact.
     """
-    counts = P.document_frequencies(P.term_frequencies(tables.documents(spark, data_dir)))
-    total = counts.select(F.sum("coll_freq")).scalar()
-    return counts.where(F.col("coll_freq") >= F.lit(HEAVY_HITTER_SHARE) * total).select(
-        "term", F.col("coll_freq").alias("cf_estimate")
-    )
+    words = tables.documents(spark, data_dir).select(F.explode(tokens("text")).alias("term"))
+    sketch = F.expr(f"approx_top_k(term, {int(1.2 / HEAVY_HITTER_SHARE)}, {TRACKED_TERMS})")
+    found = words.agg(F.count("*").alias("total"), sketch.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= HEAVY_HITTER_SHARE * F.col("total")).select(F.col("item").alias("term"), F.col("count").alias("cf_estimate"))
 
 
 def approx_term_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,12 @@ def distinctive_terms_by_collection(spark: SparkSession, data_dir: str) -> DataF
     whole = counts.agg(F.coalesce(F.sum("a"), F.lit(0))).first()[0]
     everywhere = counts.groupBy("term").agg(F.sum("a").alias("ab"))
     joined = counts.where("collection is not null").join(totals, on="collection").join(everywhere, on="term")
-    a, b, c, d = F.col("a"), F.col("ab") - F.col("a"), F.col("c"), F.lit(whole) - F.col("c")
-    inside = a * F.log(a * whole / (c * F.col("ab")))
-    outside = F.when(b == 0, 0.0).otherwise(b * F.log(b * whole / (d * F.col("ab"))))
-    over = joined.where(a.cast("double") * d > b.cast("double") * c).withColumn("score", 2 * (inside + outside))
+    # Products of counts exceed 64 bits on a large corpus.
+    a, ab, c, total = *(F.col(name).cast("double") for name in ("a", "ab", "c")), F.lit(float(whole))
+    b, d = ab - a, total - c
+    inside = a * F.log(a * total / (c * ab))
+    outside = F.when(b == 0, 0.0).otherwise(b * F.log(b * total / (d * ab)))
+    over = joined.where(a * d > b * c).withColumn("score", 2 * (inside + outside))
     order = Window.partitionBy("collection").orderBy(F.round("score", 6).desc(), "term")
     return over.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= DISTINCTIVE_TERMS).select(
         "collection", "rank", "term", F.col("a").alias("occurrences"), "score")

@@ -123,13 +123,15 @@ def read_message_snapshot(spark: SparkSession, servers: str, topic: str) -> Data
     return from_kafka(raw)
 
 
-def publish_messages(values: DataFrame, servers: str, topic: str) -> None:
-    """Write ``value`` strings to the topic as keyless records (needs the Kafka connector)."""
-    (
-        values.select(F.col("value").cast("string").alias("value"))
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .save()
-    )
+def in_file_order(lines: DataFrame, partitions: int) -> DataFrame:
+    """``(partition, value)`` records of ``(path, line_no, value)`` lines, sorted so that a file's lines keep their order.
+
+    All lines of a file go to one topic partition and one task, in line order.
+    """
+    placed = lines.withColumn("partition", F.pmod(F.xxhash64("path"), F.lit(partitions)).cast("int"))
+    return placed.repartition("partition").sortWithinPartitions("partition", "path", "line_no").select("partition", F.col("value").cast("string").alias("value"))
+
 
+def publish_messages(lines: DataFrame, servers: str, topic: str, partitions: int) -> None:
+    """Write ``(path, line_no, value)`` lines to a topic of so many partitions, as keyless records in file order (needs the Kafka connector)."""
+    in_file_order(lines, partitions).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()

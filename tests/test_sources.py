@@ -127,3 +127,17 @@ def test_text_file_offsets_keep_the_byte_order_mark(spark):
     assert offsets[("a.txt", 2)] == ("wörld", 10)
     assert offsets[("b.txt", 1)] == ("﻿no final newline", 0)
     assert offsets[("c.txt", 1)] == ("plain", 0) and offsets[("c.txt", 2)] == ("last", 6)
+
+
+def test_published_lines_keep_the_order_of_their_file(spark):
+    from termloom.sources.messages import in_file_order
+
+    rows = [(f"file{f}", n, f"file{f} {n:04d}") for n in range(200) for f in range(9)]
+    records = in_file_order(spark.createDataFrame(rows, "path string, line_no long, value string").repartition(6), 4)
+    sent = records.rdd.glom().collect()  # each task's records in the order it writes them
+    assert sorted(r.value for task in sent for r in task) == sorted(v for *_, v in rows)
+    places = {}
+    for task, found in enumerate(sent):
+        for r in found:
+            places.setdefault(r.value.split()[0], []).append((task, r.partition, r.value))
+    assert all(seen == sorted(seen) and len({p[:2] for p in seen}) == 1 for seen in places.values())
