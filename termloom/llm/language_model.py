@@ -5,10 +5,9 @@ gives ``score``, and smoothed word frequencies give ``base_score``.
 
 What both models count grows with the corpus and is never held in one place.
 Texts are read in chunks.  A chunk lists its distinct grams and words with
-their counts and sends each context, with the symbols after it, and each word
-to a bucket.  A bucket adds up what all chunks sent and answers each of them,
-so a chunk learns the corpus counts of just what its own texts hold.  A context
-has at most 257 entries from a chunk, so no bucket outgrows the others.
+their counts and sends them to buckets, grams by the end of their context.  A
+bucket adds up what all chunks sent, works out how likely each gram is, and
+answers every chunk, so a chunk learns only about what its own texts hold.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.common import fold, table, text_groups, utf8, word_hashes
-from termloom.llm.ppm import DEPTH, Places, add_up, bucket, context, context_counts, log_probabilities, shorter, text_grams
+from termloom.llm.ppm import SHORT, Places, add_up, bucket, context, log_probabilities, short_levels, shorter, text_grams
 from termloom.sources.staging import stage
 
 HELD_OUT = 1
@@ -117,17 +116,25 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close()
 
 
+def _short_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Training counts of all grams with a short context."""
+    counts = Tally()
+    for batch in batches:
+        for data in batch.column(0).to_pylist():
+            keys, n = unpack_sorted(data[0]), unpack(data[1]).astype(np.int64)
+            counts.add(*add_up(shorter(keys[n > 0], SHORT), n[n > 0]))
+    if counts.found:
+        keys, n = counts.total()
+        yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], ["gram", "n"])
+
+
 def _split(data: list[bytes], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys, counts, order by bucket and bounds of the buckets: for the grams of each depth, then for the words."""
-    grams, n, words, learned = unpack_sorted(data[0]), unpack(data[1]).astype(np.int64), unpack_sorted(data[2]), unpack(data[3]).astype(np.int64)
-    for depth in range(DEPTH + 2):
-        if depth <= DEPTH:
-            keys, first = shorter(grams, depth)
-            counts, place = np.add.reduceat(n, first), bucket(context(keys, depth) + np.uint64(depth), buckets)
-        else:
-            keys, counts, place = words, learned, bucket(words, buckets)
+    """Keys, counts, order by bucket and bounds of the buckets: for the grams, then for the words."""
+    for k in (0, 2):
+        keys, n = unpack_sorted(data[k]), unpack(data[k + 1]).astype(np.int64)
+        place = bucket(keys if k else context(keys, SHORT + 1), buckets)
         order = np.argsort(place, kind="stable")
-        yield keys, counts, order, np.searchsorted(place[order], np.arange(buckets + 1))
+        yield keys, n, order, np.searchsorted(place[order], np.arange(buckets + 1))
 
 
 def language_model_scores(docs: DataFrame) -> DataFrame:
@@ -139,7 +146,10 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (fold("doc_id") == HELD_OUT).alias("held_out"), "text")
     read = stage(rows.mapInArrow(_read, _ROW), "chunks")
-    buckets = (read.where(F.col("kind") == COUNTS).agg(F.sum("size")).first()[0] or 0) // BUCKET_ENTRIES + 1
+    counted = read.where(F.col("kind") == COUNTS)
+    buckets = (counted.agg(F.sum("size")).first()[0] or 0) // BUCKET_ENTRIES + 1
+    pairs = counted.select("data").mapInArrow(_short_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    short = short_levels(pairs["gram"].to_numpy().astype(np.uint64), pairs["n"].to_numpy())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,20 +163,16 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
         held: list = []
 
         def close(place: int) -> Iterator[pa.RecordBatch]:
-            answers: list = [[] for _ in held]
-            for depth in range(DEPTH + 2):
-                keys, n = [unpack_sorted(d[2 * depth]) for _, d in held], np.concatenate([unpack(d[2 * depth + 1]) for _, d in held]).astype(np.int64)
-                cuts, together = np.cumsum([0, *map(len, keys)]), np.concatenate(keys)
-                if depth <= DEPTH:
-                    found = context_counts(together, n, depth) if len(n) else np.zeros((3, 0), np.int64)
-                else:
-                    distinct, sums = add_up(together, n)
-                    found = sums[None, np.searchsorted(distinct, together)]
-                    yield _row(-1 - place, TOTALS, place, 0, [pack(np.array([sums.sum(), (sums > 0).sum()]))])
-                for k, out in enumerate(answers):
-                    out.extend(pack(f[cuts[k]:cuts[k + 1]]) for f in found)
-            for (chunk, _), out in zip(held, answers):
-                yield _row(chunk, ANSWER, place, 0, out)
+            grams, tokens = Tally(), Tally()
+            for _, data in held:
+                for counts, k in ((grams, 0), (tokens, 2)):
+                    counts.add(unpack_sorted(data[k]), unpack(data[k + 1]).astype(np.int64))
+            (keys, n), (distinct, sums) = grams.total(), tokens.total()
+            likely = log_probabilities(keys, n, short).astype(np.float32)
+            yield _row(-1 - place, TOTALS, place, 0, [pack(np.array([sums.sum(), (sums > 0).sum()]))])
+            for chunk, data in held:
+                yield _row(chunk, ANSWER, place, 0, [likely[np.searchsorted(keys, unpack_sorted(data[0]))].tobytes(),
+                                                     pack(sums[np.searchsorted(distinct, unpack_sorted(data[2]))])])
 
         last = None
         for batch in batches:
@@ -186,15 +192,12 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
                 if kind == ANSWER:
                     answers.append(data)
                 elif kind == COUNTS:
-                    counts = []
-                    for depth, (keys, _, order, _) in enumerate(_split(data, buckets)):
-                        found = np.empty((3 if depth <= DEPTH else 1, len(keys)), dtype=np.int64)
-                        for k, row in enumerate(found):
-                            row[order] = np.concatenate([unpack(a[3 * depth + k]) for a in answers])
-                        counts.append(found)
+                    (_, _, by_gram, _), (_, _, by_word, _) = _split(data, buckets)
+                    likely, seen = np.empty(len(by_gram)), np.empty(len(by_word), dtype=np.int64)
+                    likely[by_gram] = np.concatenate([np.frombuffer(a[0], dtype=np.float32) for a in answers])
+                    seen[by_word] = np.concatenate([unpack(a[1]) for a in answers])
                     answers.clear()
                     grams, words = (Places(unpack_sorted(data[k])) for k in (0, 2))
-                    likely, seen = log_probabilities(grams.keys, counts[:-1]), counts[-1][0]
                     logs = np.log10(seen + 0.5)
                 elif kind == TEXTS:
                     held = pa.ipc.open_stream(data[0]).read_next_batch()

@@ -1,26 +1,33 @@
 """Prediction by partial matching: how likely each byte of a text is after the six symbols before it.
 
-A gram is a symbol with up to six symbols before it, its context.  A context
-gives each symbol the share it had after it in training, and leaves a share to
-the next shorter context in proportion to how many different symbols followed.
-The shortest context leaves its share to all 257 symbols alike: every byte
-value and the end of the text.  Probabilities in a context sum to one.
-
-Grams are numbers with the symbol in the highest bits and the oldest symbol of
-the context in the lowest, so all grams that share a shorter one are neighbours
-when sorted.
+A context gives each symbol that followed it in training a share by how often it
+did, and keeps an escape share, in proportion to how many different symbols
+followed, for all others.  Those are looked up in the next shorter context, from
+which the symbols of the longer one are excluded: had it been one of them, there
+would have been no escape.  Symbols that no context knows are equally likely.
+So the shares of all 257 symbols, every byte value and the end of the text, sum
+to one in every context.
+
+A gram is a symbol with its context, as a number: the symbol before it in the
+highest bits, then older ones, and the symbol itself in the lowest.  All grams
+that share the end of their context are neighbours when sorted.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 DEPTH, BITS, END = 6, 9, 256
+#: Contexts of up to so many symbols are few enough, 257 squared at most, for every task to know them all.
+SHORT = 2
+SYMBOL = np.uint64((1 << BITS) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The longest gram of every byte and of the end of each text, and the place of each text's first one.
+    """The gram of every byte and of the end of each text, and the place of each text's first one.
 
     Every text starts in the context of six ends, so neighbours in a batch do
     not influence each other.
@@ -32,39 +39,31 @@ def text_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     symbols[:DEPTH] = END
     for k in range(DEPTH):
         symbols[ends + k] = END
-    grams = symbols[DEPTH:] << np.uint64(BITS * DEPTH)
+    grams = symbols[DEPTH:].copy()
     for k in range(1, DEPTH + 1):
-        grams |= symbols[DEPTH - k:len(symbols) - k] << np.uint64(BITS * (DEPTH - k))
+        grams |= symbols[DEPTH - k:len(symbols) - k] << np.uint64(BITS * (DEPTH + 1 - k))
     keep = np.ones(len(grams), dtype=bool)
     for k in range(1, DEPTH):
         keep[ends + k - DEPTH] = False
     return grams[keep], np.cumsum(sizes + 1) - sizes - 1
 
 
-def starts(ordered: np.ndarray) -> np.ndarray:
-    """Marks the first of each run of equal values."""
-    new = np.ones(len(ordered), dtype=bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    return new
-
-
 def add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sum of their counts."""
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(starts(keys))
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     return keys[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def shorter(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams with ``depth`` symbols of context, and where the run of each starts in the sorted longest grams."""
-    short = grams >> np.uint64(BITS * (DEPTH - depth))
-    first = np.flatnonzero(starts(short))
-    return short[first], first
+def context(grams: np.ndarray, depth: int) -> np.ndarray:
+    """The last ``depth`` symbols before each gram's own."""
+    return grams >> np.uint64(BITS * (DEPTH + 1 - depth))
 
 
-def context(grams: np.ndarray, depth: int) -> np.ndarray:
-    return grams & np.uint64((1 << BITS * depth) - 1)
+def shorter(grams: np.ndarray, depth: int) -> np.ndarray:
+    """Each gram's symbol with only ``depth`` symbols of context."""
+    return context(grams, depth) << np.uint64(BITS) | grams & SYMBOL
 
 
 def bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -73,31 +72,73 @@ def bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
-def context_counts(grams: np.ndarray, n: np.ndarray, depth: int) -> np.ndarray:
-    """Three counts for each gram: its own, its context's, and how many different symbols followed that context.
+def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values of sorted keys; 0 for keys that are not there."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+class Level(NamedTuple):
+    """What was counted with contexts of one depth: grams, and of each context all counts, its distinct symbols, and how often these followed the next shorter context."""
+
+    grams: np.ndarray
+    n: np.ndarray
+    contexts: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+    excluded: np.ndarray
+
+
+def level(grams: np.ndarray, n: np.ndarray, below: Level | None) -> Level:
+    """``grams`` of one depth may repeat; ``below`` is the next shorter level."""
+    grams, n = add_up(grams, n)
+    of = grams >> np.uint64(BITS)
+    first = np.flatnonzero(np.append(True, of[1:] != of[:-1])[:len(of)])
+    if below is None or not len(grams):
+        known = np.zeros(len(grams), dtype=np.int64)
+    else:
+        # Contexts have their oldest symbol in the lowest bits.
+        known = _find(below.grams, of >> np.uint64(BITS) << np.uint64(BITS) | grams & SYMBOL, below.n)
+    sums = [np.add.reduceat(x, first) if len(first) else x for x in (n, np.ones(len(n), dtype=np.int64), known)]
+    return Level(grams, n, of[first], *sums)
+
+
+def short_levels(grams: np.ndarray, n: np.ndarray) -> list[Level]:
+    """Levels 0 to ``SHORT`` from all grams with ``SHORT`` symbols of context."""
+    levels: list[Level] = []
+    for depth in range(SHORT + 1):
+        of = grams >> np.uint64(BITS * (SHORT + 1 - depth))
+        levels.append(level(of << np.uint64(BITS) | grams & SYMBOL, n, levels[-1] if levels else None))
+    return levels
+
+
+def log_probabilities(grams: np.ndarray, n: np.ndarray, short: list[Level]) -> np.ndarray:
+    """log10 probability of the symbol of each distinct gram.
 
-    Grams may repeat; their counts ``n`` are added up.
+    ``n`` holds the grams' training counts, 0 for those to be scored only.
+    Contexts longer than ``SHORT`` must be here with all their grams.
     """
-    by_context = context(grams, depth) << np.uint64(BITS) | grams >> np.uint64(BITS * depth)
-    order = np.argsort(by_context)
-    by_context, n = by_context[order], n[order]
-    new, opens = starts(by_context), starts(by_context >> np.uint64(BITS))
-    own = np.add.reduceat(n, np.flatnonzero(new))[np.cumsum(new) - 1]
-    first, at = np.flatnonzero(opens), np.cumsum(opens) - 1
-    found = np.empty((3, len(grams)), dtype=np.int64)
-    found[:, order] = own, np.add.reduceat(n, first)[at], np.add.reduceat((new & (own > 0)).astype(np.int64), first)[at]
-    return found
-
-
-def log_probabilities(grams: np.ndarray, counts: list[np.ndarray]) -> np.ndarray:
-    """log10 probability of the symbol of each sorted longest gram; ``counts`` holds the context counts of each depth."""
-    p = np.full(len(grams), 1 / (END + 1))
-    for depth, (own, total, kinds) in enumerate(counts):
-        first = shorter(grams, depth)[1]
-        runs = np.diff(first, append=len(grams))
-        weight = np.maximum(total + kinds, 1)
-        p = np.repeat(own / weight, runs) + np.repeat(np.where(total > 0, kinds / weight, 1.0), runs) * p
-    return np.log10(p)
+    levels, seen = list(short), n > 0
+    for depth in range(SHORT + 1, DEPTH + 1):
+        levels.append(level(shorter(grams[seen], depth), n[seen], levels[-1]))
+    out, left = np.zeros(len(grams)), np.arange(len(grams))
+    excluded, kinds = np.zeros(len(grams), dtype=np.int64), np.zeros(len(grams), dtype=np.int64)
+    for depth in range(DEPTH, -1, -1):
+        at, asked = levels[depth], grams[left]
+        of = context(asked, depth)
+        own = _find(at.grams, shorter(asked, depth), at.n)
+        total, known = _find(at.contexts, of, at.total), _find(at.contexts, of, at.kinds)
+        rest, new = total - excluded, known - kinds
+        # Where all 257 symbols are known, nothing is left to escape to.
+        full = known == END + 1
+        share = np.where(own > 0, np.where(full, own, own - 0.5), new / 2) / np.maximum(rest, 1)
+        out[left] += np.log10(np.where(rest > 0, share, 1))
+        more = own == 0
+        left, excluded, kinds = left[more], _find(at.contexts, of, at.excluded)[more], known[more]
+    out[left] -= np.log10(END + 1 - kinds)
+    return out
 
 
 class Places:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from termloom.llm import (
-    decontamination, fingerprints, iblt, language_model, licenses, mixing, near_dedup, pii, quality, sharding, toxicity,
+    decontamination, fingerprints, iblt, language_model, licenses, mixing, near_dedup, pii, ppm, quality, sharding, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, label int, row string, score double"
@@ -194,23 +194,48 @@ def test_personal_data_in_long_and_odd_texts(spark, docs):
     assert len(odd) == docs.count() and {r.base_sha256 for r in odd if not r.spans} == {sha256(b"").hexdigest()}
 
 
-def byte_score(text, known):
-    """log10 probability of a text by following the definition over plain dictionaries."""
+def byte_counts(known):
+    """Symbols after each context of up to six symbols."""
     after = {}
     for t in known:
         symbols = [256] * 6 + list(t) + [256]
         for i in range(6, len(symbols)):
             for k in range(7):
                 after.setdefault(tuple(symbols[i - k:i]), Counter())[symbols[i]] += 1
-    symbols, total = [256] * 6 + list(text) + [256], 0.0
-    for i in range(6, len(symbols)):
-        p = 1 / 257
-        for k in range(7):
-            seen = after.get(tuple(symbols[i - k:i]))
-            if seen:
-                p = (seen[symbols[i]] + len(seen) * p) / (seen.total() + len(seen))
-        total += np.log10(p)
-    return total
+    return after
+
+
+def byte_share(after, before, symbol):
+    """Probability of a symbol by following the definition: escape to shorter contexts, without the symbols of longer ones."""
+    p, excluded = 1.0, set()
+    for k in range(6, -1, -1):
+        seen = {s: n for s, n in after.get(tuple(before[6 - k:]), {}).items() if s not in excluded}
+        total = sum(seen.values())
+        if symbol in seen:
+            return p * (seen[symbol] - 0.5) / total
+        if seen:
+            p *= len(seen) / 2 / total
+        excluded |= seen.keys()
+    return p / (257 - len(excluded))
+
+
+def byte_score(text, after):
+    symbols = [256] * 6 + list(text) + [256]
+    return sum(np.log10(byte_share(after, symbols[i - 6:i], symbols[i])) for i in range(6, len(symbols)))
+
+
+def test_byte_shares_sum_to_one():
+    known = [b"abracadabra", b"abracad", b"cad", b"", bytes(range(90))]
+    after = byte_counts(known)
+    grams, n = ppm.add_up(ppm.text_grams(known)[0], np.ones(sum(len(t) + 1 for t in known), dtype=np.int64))
+    short = ppm.short_levels(*ppm.add_up(ppm.shorter(grams, ppm.SHORT), n))
+    for before in ([256] * 6, list(b"bracad"), list(b"xxabra"), list(b"zzzzzz"), list(b"aaaaca")):
+        of = sum(s << 9 * (k + 1) for k, s in enumerate(before))
+        every = np.array([of | s for s in range(257)], dtype=np.uint64)
+        keys, counts = ppm.add_up(np.concatenate([grams, every]), np.concatenate([n, np.zeros(257, dtype=np.int64)]))
+        shares = 10 ** ppm.log_probabilities(keys, counts, short)[np.searchsorted(keys, every)]
+        assert shares.sum() == pytest.approx(1)
+        assert np.allclose(shares, [byte_share(after, before, s) for s in range(257)])
 
 
 def test_byte_scores_use_long_contexts_in_any_script(spark, monkeypatch):
@@ -221,7 +246,7 @@ def test_byte_scores_use_long_contexts_in_any_script(spark, monkeypatch):
     known = [t.encode() for t, out in zip(texts, outside) if not out]
     got = language_model.language_model_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
     assert len(got) == 40 and [r.held_out for r in sorted(got)] == outside
-    assert np.allclose([r.score for r in sorted(got)], [byte_score(t.encode(), known) for t in texts])
+    assert np.allclose([r.score for r in sorted(got)], [byte_score(t.encode(), byte_counts(known)) for t in texts])
     assert language_model.language_model_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
