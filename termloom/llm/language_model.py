@@ -26,7 +26,11 @@ from termloom.llm.ppm import SHORT, Places, add_up, bucket, context, log_probabi
 from termloom.sources.staging import stage
 
 HELD_OUT = 1
-GROUP_BYTES, CHUNK_BYTES = 1 << 20, 12 << 20
+GROUP_BYTES, CHUNK_BYTES = 1 << 20, 14 << 20
+#: Of compression: what chunks and buckets send each other is most of what the job stores.
+LEVEL = 6
+#: Rows whose texts are copied out of a batch at once.
+SLICE = 500
 #: Distinct grams and words of all chunks that one bucket adds up, about.
 BUCKET_ENTRIES = 1_000_000
 #: The end of a text counts as a token; no word holds a line feed.
@@ -42,7 +46,7 @@ _SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_token
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers, compressed with their high bytes apart from their low ones."""
     planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", compression_level=LEVEL).compress(planes.tobytes(), asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
@@ -92,12 +96,12 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = grams.total(), tokens.total()
         return _row(chunk, COUNTS, 0, sum(len(keys) for keys, _ in lists), [x for keys, n in lists for x in (pack_sorted(keys), pack(n))])
 
-    for batch in batches:
+    for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
         ids, outs, texts = batch.column(0), batch.column(1), utf8(batch.column(2))
         known = ~np.array(outs.to_pylist(), dtype=bool)
         for i, j in text_groups(texts, GROUP_BYTES):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, _TEXTS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, _TEXTS, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=LEVEL))) as out:
                 out.write_batch(pa.RecordBatch.from_arrays([ids[i:j], outs[i:j], pa.array(texts[i:j], pa.binary())], schema=_TEXTS))
             yield _row(chunk, TEXTS, 0, j - i, [sink.getvalue().to_pybytes()])
             keys, first = text_grams(texts[i:j])
@@ -171,7 +175,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
             likely = log_probabilities(keys, n, short).astype(np.float32)
             yield _row(-1 - place, TOTALS, place, 0, [pack(np.array([sums.sum(), (sums > 0).sum()]))])
             for chunk, data in held:
-                yield _row(chunk, ANSWER, place, 0, [likely[np.searchsorted(keys, unpack_sorted(data[0]))].tobytes(),
+                yield _row(chunk, ANSWER, place, 0, [pack(likely[np.searchsorted(keys, unpack_sorted(data[0]))].view(np.uint32)),
                                                      pack(sums[np.searchsorted(distinct, unpack_sorted(data[2]))])])
 
         last = None
@@ -194,7 +198,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
                 elif kind == COUNTS:
                     (_, _, by_gram, _), (_, _, by_word, _) = _split(data, buckets)
                     likely, seen = np.empty(len(by_gram)), np.empty(len(by_word), dtype=np.int64)
-                    likely[by_gram] = np.concatenate([np.frombuffer(a[0], dtype=np.float32) for a in answers])
+                    likely[by_gram] = np.concatenate([unpack(a[0]).astype(np.uint32).view(np.float32) for a in answers])
                     seen[by_word] = np.concatenate([unpack(a[1]) for a in answers])
                     answers.clear()
                     grams, words = (Places(unpack_sorted(data[k])) for k in (0, 2))
