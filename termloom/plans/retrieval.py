@@ -18,6 +18,7 @@ from termloom.operators import postings as P
 from termloom.operators import scoring as S
 from termloom.operators import search as Q
 from termloom.operators.similar import document_vectors, most_similar
+from termloom.operators.snippets import EXCERPT, with_excerpts
 from termloom.plans.documents import DOC_TOKENS_CTE
 from termloom.sources import tables
 from termloom.sources.staging import stage
@@ -107,6 +108,14 @@ def bm25_search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.bm25_top_k(S.bm25_weights(postings, n, avgdl), queries)
 
 
+def search_result_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents per benchmark passage, each with the excerpt that shows most of the passage's words."""
+    best = stage(bm25_search_benchmark(spark, data_dir).select("item_id", "rank", "doc_id"), "best_documents")
+    terms = Q.query_terms(_queries(spark, data_dir)).groupBy("item_id").agg(F.collect_set("term").alias("terms"))
+    texts = tables.documents(spark, data_dir)
+    return with_excerpts(best.join(terms, on="item_id").join(texts, on="doc_id").select("item_id", "rank", "doc_id", "terms", "text"))
+
+
 def _search_inputs(spark: SparkSession, data_dir: str, job: str):
     docs = _tokenized(spark, data_dir, job)
     postings = P.postings_from_tokens(docs)
@@ -239,6 +248,21 @@ sc AS (SELECT item_id, doc_id, sum(floor(weight * 1e12)::BIGINT) AS units
 r AS (SELECT *, (row_number() OVER (PARTITION BY item_id ORDER BY units DESC, doc_id))::INTEGER AS rank FROM sc)
 SELECT item_id, rank, doc_id, (units / 1e12)::DOUBLE AS score FROM r WHERE rank <= 10"""
 
+SEARCH_RESULT_SNIPPETS_SQL = rf"""WITH {_QUERY_CTE},
+best AS ({BM25_SEARCH_BENCHMARK_SQL}),
+x AS (SELECT item_id, rank, doc_id, regexp_extract_all(text, '[^ \t\n\r\f]+[ \t\n\r\f]*') AS pieces FROM best JOIN documents USING (doc_id)),
+p AS (SELECT item_id, rank, doc_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM x),
+t AS (SELECT item_id, rank, doc_id, place, regexp_replace(lower(piece), '[^a-z0-9_]', '', 'g') AS word FROM p),
+n AS (SELECT *, row_number() OVER (PARTITION BY item_id, rank ORDER BY place) - 1 AS start, count(*) OVER (PARTITION BY item_id, rank) AS len
+      FROM t WHERE word <> ''),
+w AS (SELECT n.*, count(DISTINCT term) OVER run AS n_terms, last_value(place) OVER run AS last_place
+      FROM n LEFT JOIN qterms ON qterms.item_id = n.item_id AND term = word
+      WINDOW run AS (PARTITION BY n.item_id, rank ORDER BY start ROWS BETWEEN CURRENT ROW AND {EXCERPT - 1} FOLLOWING)),
+b AS (SELECT * FROM w WHERE start <= greatest(len - {EXCERPT}, 0)
+      QUALIFY row_number() OVER (PARTITION BY item_id, rank ORDER BY n_terms DESC, start) = 1)
+SELECT b.item_id, b.rank, b.doc_id, b.start, b.n_terms, regexp_replace(string_agg(piece, '' ORDER BY p.place), '[ \t\n\r\f]+$', '') AS snippet
+FROM b JOIN p ON p.item_id = b.item_id AND p.rank = b.rank AND p.place BETWEEN b.place AND b.last_place GROUP BY ALL"""
+
 TF_IDF_VECTORS_SQL = f"""WITH {DOC_TOKENS_CTE},
 cs AS (SELECT count(*)::DOUBLE AS n FROM docs),
 df AS (SELECT term, count(*)::DOUBLE AS df FROM tf GROUP BY term),

@@ -19,15 +19,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.encoding import gap_encode
+from termloom.functions.text import tokens
 from termloom.operators import lists as L
 from termloom.operators.postings import term_frequencies
-from termloom.plans.corpus import CLEAN_CTE, RAW_LEN_EXPR
+from termloom.plans.corpus import CLEAN_CTE, RAW_LEN_EXPR, TOKENS_EXPR
 from termloom.plans.documents import DOC_TOKENS_CTE, GAP_ENCODED_POSTING_LISTS_SQL, TERM_FREQUENCIES_SQL
 from termloom.plans.messages import MESSAGE_DOCS_CTE
 from termloom.session import stream_dir
 from termloom.sources import tables
 from termloom.sources.sinks import write_posting_lists
 from termloom.streaming import aggregates as A
+from termloom.streaming import alerts as W
 from termloom.streaming import indexer as I
 from termloom.streaming import upserts as U
 from termloom.streaming.runner import latest_versions, read_batches
@@ -188,6 +190,15 @@ def running_document_frequencies(spark: SparkSession, data_dir: str) -> DataFram
     return latest_versions(versions, ["term"]).drop("batch_id")
 
 
+def saved_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches of three words, one per such corpus line, that each message matches as it arrives."""
+    work = stream_dir(spark, "saved_search_alerts")
+    words = tables.read_table(spark, data_dir, "corpus_lines").select(F.sort_array(tokens("text")).alias("search"))
+    searches = words.where((F.size("search") == 3) & (F.size(F.array_distinct("search")) == 3)).distinct()
+    W.stage_alerts(_messages(spark, data_dir), searches, f"{work}/out", f"{work}/checkpoint")
+    return W.staged_alerts(spark, f"{work}/out")
+
+
 # ---------------------------------------------------------------- upserts
 
 def latest_message_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,3 +342,7 @@ g AS (SELECT *, doc_id - lag(doc_id, 1, 0) OVER (PARTITION BY window_start, term
 SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, term,
        list({{'gap': gap, 'tf': tf, 'doc_len': doc_len}} ORDER BY doc_id) AS postings
 FROM g GROUP BY window_start, term"""
+
+SAVED_SEARCH_ALERTS_SQL = f"""WITH {MESSAGE_DOCS_CTE}, {CLEAN_CTE},
+s AS (SELECT DISTINCT list_sort(w) AS w FROM (SELECT {TOKENS_EXPR} AS w FROM c) WHERE len(w) = 3 AND len(list_distinct(w)) = 3)
+SELECT array_to_string(w, ' ') AS search, msg_partition, msg_offset, doc_id FROM acc JOIN s ON list_has_all(tokens, w)"""
