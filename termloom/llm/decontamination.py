@@ -2,8 +2,10 @@
 
 The test items are indexed by word with BM25 impacts, divided by the item's own
 total, so a passage that holds every word of an item scores 1.  Each document
-is read in passages that overlap by half and are long enough to hold any item
-whole.  Every passage queries the index and gets all items above a threshold,
+is read in passages that overlap by half and are long enough to hold an item
+whole.  Items are indexed by length, up to 32 words, up to 64 and so on, and each
+length has passages of its own, so question and answer must stand as close
+together as the item has them, whatever other items there are.  Every passage queries the index and gets all items above a threshold,
 by block-max WAND: items are grouped in blocks, and a block is opened only when
 the best impacts of the passage's words in it could reach the threshold.
 Retrieved items are then verified: 75% of the 5-word shingles of the question
@@ -11,11 +13,13 @@ and 75% of the words of the answer (the item's last sentence) must be there.
 
 Word statistics cover all items.  The index is split so that each part stays
 below a fixed number of postings, and every part is matched with all documents;
-a benchmark of any size is searched without holding it in one place.
+a benchmark of any size is searched without holding it in one place.  Parts are
+built in tasks; the driver passes on one finished part at a time.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -62,9 +66,10 @@ def question_and_answer(text: bytes) -> tuple[list[bytes], list[bytes]]:
 
 
 class BlockMaxIndex:
-    """Inverted index of ``(item_id, text, {word: impact})`` items with the highest impact per word and block."""
+    """Inverted index of ``(item_id, text, {word: impact})`` items of up to ``stride`` words with the highest impact per word and block."""
 
-    def __init__(self, items: list[tuple[int, bytes, dict[bytes, float]]]):
+    def __init__(self, items: list[tuple[int, bytes, dict[bytes, float]]], stride: int = LEAST_PASSAGE):
+        self.stride = stride
         self.items = sorted(items, key=lambda x: x[:2])
         self.terms = {w: i for i, w in enumerate(sorted({w for _, _, impacts in items for w in impacts}))}
         self.block = max(BLOCK, -(-len(items) * len(self.terms) // BOUND_CELLS))
@@ -78,7 +83,6 @@ class BlockMaxIndex:
             for i, impact in found:
                 self.bounds[t, i // self.block] = max(self.bounds[t, i // self.block], impact)
         self.best = self.bounds.max(axis=1) if items else np.zeros(0)
-        self.stride = max([LEAST_PASSAGE, *[len(terms(t)) for _, t, _ in items]])
 
     def search(self, wanted: list[int], threshold: float = THRESHOLD) -> list[tuple[int, float]]:
         """All items whose impacts over the distinct terms ``wanted`` sum to the threshold or more."""
@@ -116,9 +120,8 @@ class BlockMaxIndex:
             cursors = [c for c in cursors if c[0] >= 0]
         return found
 
-    def leaks(self, text: bytes) -> dict[int, tuple[float, float, float]]:
-        """Verified items in a text: best score, question overlap and answer overlap by item position."""
-        tokens = terms(text)
+    def leaks(self, tokens: list[bytes]) -> dict[int, tuple[float, float, float]]:
+        """Verified items in a text's terms: best score, question overlap and answer overlap by item position."""
         ids = np.fromiter(map(self.terms.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
         at = np.flatnonzero(ids >= 0)
         found: dict[int, tuple[float, float, float]] = {}
@@ -146,6 +149,38 @@ class BlockMaxIndex:
         return found
 
 
+class IndexPart:
+    """Items indexed by length: each index reads documents in passages that suit its items."""
+
+    def __init__(self, items: list[tuple[int, bytes, dict[bytes, float]]]):
+        lengths = defaultdict(list)
+        for item in items:
+            lengths[1 << (max(LEAST_PASSAGE, len(terms(item[1]))) - 1).bit_length()].append(item)
+        self.indexes = [BlockMaxIndex(found, length) for length, found in sorted(lengths.items())]
+
+    def leaks(self, text: bytes) -> list[tuple[int, float, float, float]]:
+        """``(item_id, score, question overlap, answer overlap)`` of every item that the text holds."""
+        tokens = terms(text)
+        return [(index.items[i][0], *values) for index in self.indexes for i, values in index.leaks(tokens).items()]
+
+
+def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``(part, item_id, text, impacts)`` sorted by part: yields each part's finished index."""
+    def packed(items: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(IndexPart(items))], pa.binary())], ["index"])
+
+    current, held = None, []
+    for batch in batches:
+        for part, item_id, text, impacts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2)), batch.column(3).to_pylist()):
+            if held and part != current:
+                yield packed(held)
+                held = []
+            current, total = part, sum(w["impact"] for w in impacts)
+            held.append((-1 if item_id is None else item_id, text, {w["word"]: w["impact"] / total for w in impacts}))
+    if held:
+        yield packed(held)
+
+
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [(key, word, n, sum(counts.values())) for key, counts in
@@ -155,7 +190,7 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "word", "tf", "size"])
 
 
-def index_parts(items: DataFrame) -> Iterator[BlockMaxIndex]:
+def index_parts(items: DataFrame) -> Iterator[IndexPart]:
     """The index of ``items`` (item_id, text) in parts of bounded size.  Items without words are left out; repeated rows count once."""
     rows = stage(items.select(F.xxhash64("item_id", "text").alias("key"), "item_id", "text").dropDuplicates(["key"]), "items")
     postings = stage(rows.select("key", "text").mapInArrow(_postings, "key long, word binary, tf long, size long"), "postings")
@@ -169,18 +204,11 @@ def index_parts(items: DataFrame) -> Iterator[BlockMaxIndex]:
     parts = max(1, -(-weighed.count() // (PART_POSTINGS // 2)))
     while parts < n and weighed.groupBy(F.pmod("key", F.lit(parts))).count().agg(F.max("count")).first()[0] > PART_POSTINGS:
         parts *= 2
-    for part in range(parts):
-        inside = F.pmod("key", F.lit(parts)) == part
-        impacts: dict[int, dict[bytes, float]] = defaultdict(dict)
-        for r in weighed.where(inside).toLocalIterator():
-            impacts[r.key][bytes(r.word)] = r.impact
-        found = []
-        for r in rows.where(inside).toLocalIterator():
-            if r.key in impacts:
-                total = sum(impacts[r.key].values())
-                found.append((r.item_id if r.item_id is not None else -1, r.text.encode(), {w: v / total for w, v in impacts[r.key].items()}))
-        if found:
-            yield BlockMaxIndex(found)
+    words = weighed.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("word", "impact"))).alias("impacts"))  # one item's words
+    dealt = rows.join(words, on="key").select(F.pmod("key", F.lit(parts)).alias("part"), "item_id", "text", "impacts")
+    built = stage(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(_build, "index binary"), "index")
+    for r in built.toLocalIterator():
+        yield pickle.loads(r["index"])
 
 
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -198,8 +226,7 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
-                hits = [(doc_id, index.items[i][0], *values) for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)))
-                        for i, values in index.leaks(text).items()]
+                hits = [(doc_id, *leak) for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))) for leak in index.leaks(text)]
                 columns = list(zip(*hits)) or [[]] * 5
                 types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],

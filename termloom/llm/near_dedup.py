@@ -231,13 +231,14 @@ def _unfinished(members: DataFrame, labels: DataFrame, sets: DataFrame, low: Dat
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept, row_key)`` for every row of ``docs`` (doc_id, text, ...).
+    """``(doc_id, n_shingles, component_id, kept, row_key, group_key)`` for every row of ``docs`` (doc_id, text, ...).
 
     ``component_id`` is the smallest doc_id of the group of near copies and
     ``kept`` marks that document.  Texts that are null or hold no word have no
     shingles and stand alone.  Rows without a doc_id take part in the search
     but name no group; such a row is kept when its whole group has no id.
-    Repeated rows are copies like any other.  Other columns are not read.
+    ``group_key`` names every group, with or without ids; it is null for texts
+    without shingles.  Repeated rows are copies like any other.  Other columns are not read.
     """
     keyed = docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stage(keyed.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
@@ -268,11 +269,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = sets.select("set_key", "first_id").join(labels.withColumnRenamed("v", "set_key"), on="set_key", how="left").select(
         "set_key", "first_id", F.coalesce("label", "set_key").alias("label"))
     smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(smallest, on="label").select("set_key", "component_id")
+    groups = grouped.join(smallest, on="label").select("set_key", "component_id", F.col("label").alias("group_key"))
     named = sketches.select("doc_id", "n_shingles", "set_key", "row_key").join(groups, on="set_key", how="left")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return named.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.col("doc_id").eqNullSafe(component).alias("kept"), "row_key")
+                        F.col("doc_id").eqNullSafe(component).alias("kept"), "row_key", "group_key")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,17 @@ def test_leaks_equal_a_plain_search(spark, docs, rows):
     assert decontamination.contaminated(table, tests.limit(0)).count() == 0
 
 
+def test_leaks_do_not_depend_on_other_items(spark):
+    rng = random.Random(12)
+    question, answer, filler = sentence(rng, 20) + ".", sentence(rng, 6) + ".", sentence(rng, 600)
+    long_item = sentence(rng, 3000) + ". " + sentence(rng, 5)
+    texts = [(1, f"{filler} {question} {answer} {filler}"), (2, f"{question} {filler} {answer}"), (3, f"{filler} {long_item} {filler}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    for items, want in (([(7, f"{question} {answer}")], {(1, 7)}), ([(7, f"{question} {answer}"), (8, long_item)], {(1, 7), (3, 8)})):
+        found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string"))
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+
+
 def test_block_max_search_equals_scoring_every_item():
     rng = random.Random(3)
     items = [(i, b"", {f"w{rng.randrange(60)}".encode(): rng.random() / 4 for _ in range(8)}) for i in range(100)]
