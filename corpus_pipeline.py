@@ -22,10 +22,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, the one with the smallest id; repeated rows are copies too."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select(F.col("row_key").alias("key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("key")).join(kept, on="key")
-    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    """Keeps one row of each group of near copies, the one with the smallest id; rows without an id come last.
+
+    Texts without words have no near copies; of equal ones under one id, one row stays.
+    """
+    found = near_dedup.near_duplicates(docs).select("group_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("place"))
+    alone = F.when(F.col("group_key").isNull(), F.col("place"))
+    kept = found.groupBy("group_key", alone.alias("alone")).agg(F.min("place").alias("place")).select(
+        F.col("place.row_key").alias("key"), F.col("place.doc_id").alias("kept_id"))
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"), F.col("doc_id").cast("long").alias("id"))
+    rows = keyed.join(kept, on=(keyed["key"] == kept["key"]) & keyed["id"].eqNullSafe(kept["kept_id"])).select("row", keyed["key"], "id")
+    first = F.row_number().over(Window.partitionBy("key", "id").orderBy("key"))
     return rows.withColumn("nth", first).where("nth = 1").select("row.*")
 
 
