@@ -26,9 +26,11 @@ from termloom.llm.ppm import SHORT, Places, add_up, bucket, context, log_probabi
 from termloom.sources.staging import stage
 
 HELD_OUT = 1
-GROUP_BYTES, CHUNK_BYTES = 1 << 20, 14 << 20
+GROUP_BYTES, CHUNK_BYTES = 1 << 20, 12 << 20
 #: Of compression: what chunks and buckets send each other is most of what the job stores.
 LEVEL = 6
+#: Low bits of a 32-bit likelihood that buckets don't send: what is left is right to one part in 130,000.
+ROUNDED = np.uint32(7)
 #: Rows whose texts are copied out of a batch at once.
 SLICE = 500
 #: Distinct grams and words of all chunks that one bucket adds up, about.
@@ -63,6 +65,11 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data), dtype=np.uint64)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch one at a time: packed lists are large, so no more than one is copied out of it at once."""
+    return (tuple(column[i].as_py() for column in batch.columns) for i in range(batch.num_rows))
+
+
 def _row(chunk: int, kind: int, place: int, size: int, data: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([chunk], pa.int64()), pa.array([kind], pa.int32()), pa.array([place], pa.int32()), pa.array([size], pa.int64()),
@@ -82,7 +89,9 @@ class Tally:
             self.total()
 
     def total(self) -> tuple[np.ndarray, np.ndarray]:
-        self.found = [add_up(*map(np.concatenate, zip(*self.found)))]
+        keys, n = (np.concatenate(x) for x in zip(*self.found))
+        self.found.clear()  # before the sort needs its own memory
+        self.found.append(add_up(keys, n))
         self.new, self.distinct = 0, len(self.found[0][0])
         return self.found[0]
 
@@ -124,7 +133,7 @@ def _short_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training counts of all grams with a short context."""
     counts = Tally()
     for batch in batches:
-        for data in batch.column(0).to_pylist():
+        for data, in _rows(batch):
             keys, n = unpack_sorted(data[0]), unpack(data[1]).astype(np.int64)
             counts.add(*add_up(shorter(keys[n > 0], SHORT), n[n > 0]))
     if counts.found:
@@ -132,13 +141,13 @@ def _short_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], ["gram", "n"])
 
 
-def _split(data: list[bytes], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys, counts, order by bucket and bounds of the buckets: for the grams, then for the words."""
-    for k in (0, 2):
-        keys, n = unpack_sorted(data[k]), unpack(data[k + 1]).astype(np.int64)
-        place = bucket(keys if k else context(keys, SHORT + 1), buckets)
+def _split(packed: list[bytes], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, their order by bucket and the bounds of the buckets: for the grams, then for the words."""
+    for data, of in zip(packed, (lambda grams: context(grams, SHORT + 1), lambda words: words)):
+        keys = unpack_sorted(data)
+        place = bucket(of(keys), buckets)
         order = np.argsort(place, kind="stable")
-        yield keys, n, order, np.searchsorted(place[order], np.arange(buckets + 1))
+        yield keys, order, np.searchsorted(place[order], np.arange(buckets + 1))
 
 
 def language_model_scores(docs: DataFrame) -> DataFrame:
@@ -157,8 +166,8 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                parts = [(keys[order], n[order], cuts) for keys, n, order, cuts in _split(data, buckets)]
+            for chunk, data in _rows(batch):
+                parts = [(keys[order], unpack(n)[order], cuts) for (keys, order, cuts), n in zip(_split(data[::2], buckets), data[1::2])]
                 # Only buckets that get something, so there are never more rows than grams and words.
                 for b in np.flatnonzero(sum(np.diff(cuts) for _, _, cuts in parts)).tolist():
                     yield _row(chunk, COUNTS, b, 0, [x for keys, n, cuts in parts for x in (pack_sorted(keys[cuts[b]:cuts[b + 1]]), pack(n[cuts[b]:cuts[b + 1]]))])
@@ -172,15 +181,16 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
                 for counts, k in ((grams, 0), (tokens, 2)):
                     counts.add(unpack_sorted(data[k]), unpack(data[k + 1]).astype(np.int64))
             (keys, n), (distinct, sums) = grams.total(), tokens.total()
-            likely = log_probabilities(keys, n, short).astype(np.float32)
+            likely = log_probabilities(keys, n, short).astype(np.float32).view(np.uint32)
+            likely = (likely + (np.uint32(1) << ROUNDED >> np.uint32(1))) >> ROUNDED
             yield _row(-1 - place, TOTALS, place, 0, [pack(np.array([sums.sum(), (sums > 0).sum()]))])
             for chunk, data in held:
-                yield _row(chunk, ANSWER, place, 0, [pack(likely[np.searchsorted(keys, unpack_sorted(data[0]))].view(np.uint32)),
+                yield _row(chunk, ANSWER, place, 0, [pack(likely[np.searchsorted(keys, unpack_sorted(data[0]))]),
                                                      pack(sums[np.searchsorted(distinct, unpack_sorted(data[2]))])])
 
         last = None
         for batch in batches:
-            for chunk, place, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for chunk, place, data in _rows(batch):
                 if place != last and held:
                     yield from close(last)
                     held.clear()
@@ -192,16 +202,16 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers: list = []
         for batch in batches:
-            for kind, data in zip(batch.column(1).to_pylist(), batch.column(4).to_pylist()):
+            for _, kind, _, _, data in _rows(batch):
                 if kind == ANSWER:
                     answers.append(data)
                 elif kind == COUNTS:
-                    (_, _, by_gram, _), (_, _, by_word, _) = _split(data, buckets)
+                    (grams, by_gram, _), (words, by_word, _) = _split(data, buckets)
                     likely, seen = np.empty(len(by_gram)), np.empty(len(by_word), dtype=np.int64)
-                    likely[by_gram] = np.concatenate([unpack(a[0]).astype(np.uint32).view(np.float32) for a in answers])
+                    likely[by_gram] = np.concatenate([(unpack(a[0]).astype(np.uint32) << ROUNDED).view(np.float32) for a in answers])
                     seen[by_word] = np.concatenate([unpack(a[1]) for a in answers])
                     answers.clear()
-                    grams, words = (Places(unpack_sorted(data[k])) for k in (0, 2))
+                    grams, words = Places(grams), Places(words)
                     logs = np.log10(seen + 0.5)
                 elif kind == TEXTS:
                     held = pa.ipc.open_stream(data[0]).read_next_batch()
@@ -218,7 +228,9 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
 
     sent = read.where(F.col("kind") == COUNTS).select("chunk", "data").mapInArrow(send, _ROW)
     answered = sent.select("chunk", "bucket", "data").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer, _ROW)
-    scored = stage(read.unionByName(answered).repartition("chunk").sortWithinPartitions("chunk", "kind", "bucket").mapInArrow(
+    # To read its answers, a chunk needs its grams and words, but no longer their counts.
+    asked = read.withColumn("data", F.when(F.col("kind") == COUNTS, F.array(F.get("data", F.lit(0)), F.get("data", F.lit(2)))).otherwise(F.col("data")))
+    scored = stage(asked.unionByName(answered).repartition("chunk").sortWithinPartitions("chunk", "kind", "bucket").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
     # Rows without n_tokens hold the word totals of a bucket.
     total, distinct = scored.where("n_tokens is null").agg(F.coalesce(F.sum("train_tokens"), F.lit(0)), F.coalesce(F.sum("n_known"), F.lit(0))).first()
