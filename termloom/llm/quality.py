@@ -6,7 +6,8 @@ described by how often each kind of character follows each other kind and by
 how many of its words repeat the word before, so the model reads form, not
 vocabulary, and works in every language.  An encoder turns each passage into a
 vector, gated attention learned from the document labels weighs the passages,
-and the weighted mean is scored.  Every passage of every text is encoded.
+and the weighted mean is scored.  Every passage of every text is encoded,
+in training too.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from termloom.llm.common import fold, table, text_groups, utf8
 from termloom.llm.labelled import TRAINING_DOCUMENTS, labelled_sample
 
 PASSAGE = 512
-#: Passages of one training document that the fit looks at, evenly spaced; scoring uses all.
-TRAINING_PASSAGES = 64
 ACCEPT = 0.3
 GROUP_BYTES = 1 << 20
 
@@ -127,16 +126,12 @@ def fit(x: np.ndarray, counts: np.ndarray, y: np.ndarray, steps: int = 300, widt
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bags = []
-        for text in utf8(batch.column(0)):
-            x, _ = passages([text])
-            pick = np.unique(np.linspace(0, len(x) - 1, min(len(x), TRAINING_PASSAGES)).astype(int))
-            bags.append(x[pick].astype(np.float16).tobytes())
+        bags = [passages([text])[0].astype(np.float16).tobytes() for text in utf8(batch.column(0))]
         yield pa.RecordBatch.from_arrays([pa.array(bags, pa.binary()), batch.column(1)], ["bag", "label"])
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> AttentionModel:
-    """A model from ``labels`` (doc_id, quality), fitted on at most ``limit`` documents outside fold 0."""
+    """A model from ``labels`` (doc_id, quality), fitted on all passages of at most ``limit`` documents outside fold 0."""
     rows = labelled_sample(docs, labels, "quality", limit).mapInArrow(_bags, "bag binary, label int").limit(limit).collect()
     rows.sort(key=lambda r: (r.label, r.bag))  # arrival order must not change the fit
     bags = [np.frombuffer(r.bag, dtype=np.float16).reshape(-1, FEATURES) for r in rows]
