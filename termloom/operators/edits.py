@@ -49,7 +49,8 @@ def suggestions(frequencies: DataFrame) -> DataFrame:
     inserted = F.col("left_out").isNull() != F.col("left_out2").isNull()
     replaced = F.col("at") == F.col("at2")
     swapped = (F.abs(F.col("at") - F.col("at2")) == 1) & (F.col("left_out") == F.col("left_out2"))
-    pairs = parts.join(other, on="rest").where(
+    # Each term has as many remainders as characters, which size estimates miss: without the hint the whole vocabulary's would be broadcast.
+    pairs = parts.join(other.hint("merge"), on="rest").where(
         (F.col("suggestion_doc_freq") > F.col("doc_freq")) & (F.col("term") != F.col("suggestion")) & (inserted | replaced | swapped))
     best = F.min(F.struct((-F.col("suggestion_doc_freq")).alias("n"), "suggestion"))
     return pairs.groupBy("term", "doc_freq").agg(best.alias("b")).select(

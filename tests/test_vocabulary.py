@@ -38,3 +38,12 @@ def test_one_stored_index_answers_several_lists_of_terms(spark):
     ask = lambda *terms: {r.term: (r.doc_freq, len(r.postings)) for r in lookup(spark.read.parquet(path), spark.createDataFrame([(t,) for t in terms], "term string")).collect()}
     assert ask("b", "b", "none") == {"b": (2, 2), "none": (0, 0)}
     assert ask("a") == {"a": (1, 1)}
+
+
+def test_suggestions_broadcast_no_vocabulary(spark):
+    frequencies = spark.createDataFrame([("abc", 1), ("abd", 2)], "term string, doc_freq long")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "frequencies")
+    frequencies.write.parquet(path)
+    found = suggestions(spark.read.parquet(path))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("abc", 1, "abd", 2)]
