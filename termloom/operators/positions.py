@@ -1,11 +1,51 @@
-"""Proximity search over stored word positions."""
+"""Word positions of documents, and proximity search over them once stored."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.text import split_tokens
+
 NEAR = 5
+# Bytes of text whose tokens are sorted at once.
+_GROUP_BYTES = 4 << 20
+_POSITIONS = "term string, doc_id bigint, doc_len bigint, positions array<bigint>"
+
+
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(size // _GROUP_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+            words, count = split_tokens(batch.column(1).slice(start, end - start))
+            if not len(words):
+                continue
+            coded = words.dictionary_encode()
+            doc = np.repeat(np.arange(len(count)), count)
+            key = doc * len(coded.dictionary) + coded.indices.to_numpy()
+            order = np.argsort(key, kind="stable")
+            first = np.flatnonzero(np.diff(key[order], prepend=-1))
+            places = order - (np.cumsum(count) - count)[doc[order]]
+            head = order[first]
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(places))
+            yield pa.RecordBatch.from_arrays(
+                [words.take(pa.array(head)), batch.column(0).slice(start, end - start).take(pa.array(doc[head])), pa.array(count[doc[head]]), lists],
+                ["term", "doc_id", "doc_len", "positions"])
+
+
+def word_positions(docs: DataFrame) -> DataFrame:
+    """``(term, doc_id, doc_len, positions)`` of ``(doc_id, text)``: where each term stands in the document's token list, from 0.
+
+    A document's tokens are sorted once, so a long one costs little more than
+    as many short ones; nothing is shuffled.
+    """
+    return docs.where(F.col("text").isNotNull()).select("doc_id", F.lower("text")).mapInArrow(_place, _POSITIONS)
 
 
 def smallest_distance(a: Column, b: Column) -> Column:

@@ -30,7 +30,7 @@ def compressed_posting_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents where two neighbouring words of a benchmark text stand within five words of each other."""
-    positions = stage(positional_postings(spark, data_dir), "positions")
+    positions = positional_postings(spark, data_dir)
     found = tables.benchmark(spark, data_dir).select(tokens("text").alias("t"))
     neighbours = found.select(F.explode(F.zip_with("t", F.slice("t", 2, F.greatest(F.size("t"), F.lit(1))), lambda a, b: F.array_sort(F.array(a, b)))).alias("p"))
     pairs = neighbours.select(F.get("p", 0).alias("word_a"), F.get("p", 1).alias("word_b")).where("word_a != word_b").distinct()

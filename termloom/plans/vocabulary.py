@@ -10,6 +10,7 @@ from termloom.functions.text import tokens as tokens_of
 from termloom.operators import lists as L
 from termloom.operators import postings as P
 from termloom.operators.edits import suggestions
+from termloom.operators.positions import word_positions
 from termloom.plans.corpus import CLEAN_CTE, TOKENS_EXPR, _normalized_collection, corpus_lines
 from termloom.plans.documents import DOC_TOKENS_CTE
 from termloom.plans.tuples import PARSED_TUPLES_CTE
@@ -22,14 +23,8 @@ LARGEST_INT = 2**31 - 1
 
 
 def positional_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each term of each document with its places in the token list, counted from 0; sorted inside the row, without a shuffle."""
-    tokenized = P.with_tokens(tables.documents(spark, data_dir))
-    placed = tokenized.withColumn("_pairs", F.sort_array(F.transform("tokens", lambda t, i: F.struct(t.alias("t"), i.cast("bigint").alias("i")))))
-    starts = placed.withColumn("_terms", F.col("_pairs.t")).withColumn("_places", F.col("_pairs.i")).withColumn("_starts", P.run_starts("_terms"))
-    runs = F.transform("_starts", lambda s, k: F.struct(
-        F.get(F.col("_terms"), s).alias("term"),
-        F.slice("_places", s + 1, F.coalesce(F.get(F.col("_starts"), k + 1), F.size("_terms")) - s).alias("positions")))
-    return starts.select("doc_id", "doc_len", F.inline(runs)).select("term", "doc_id", "doc_len", "positions")
+    """Each term of each document with its places in the token list, counted from 0; written as a table."""
+    return stage(word_positions(tables.documents(spark, data_dir)), "positions")
 
 
 def incomplete_indexed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

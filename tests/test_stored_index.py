@@ -14,7 +14,7 @@ from termloom.functions.encoding import gap_encode
 from termloom.operators.blocks import blocks_between, compressed_blocks, decode_numbers, decompressed, encode_numbers, postings_between, write_blocks
 from termloom.operators.lists import posting_lists
 from termloom.operators.periods import daily_summaries, period_statistics
-from termloom.operators.positions import words_within
+from termloom.operators.positions import word_positions, words_within
 from termloom.operators.similar import document_vectors, most_similar
 from termloom.operators.term_shards import balanced_ranges, write_shards
 from termloom.operators.wildcards import expand, write_grams
@@ -150,3 +150,12 @@ def test_similar_documents_reach_the_true_similarities(spark):
     assert len({(r.doc_id, r.rank) for r in found}) == len({(r.doc_id, r.similar_id) for r in found}) == len(found)
     assert sum(r.similarity for r in found) >= 0.95 * np.sort(true, axis=1)[:, -5:].sum()
     assert most_similar(document_vectors(spark.createDataFrame([], "doc_id long, term string, norm_weight double"))).count() == 0
+
+
+def test_positions_of_a_very_long_document(spark):
+    # Made-up texts; the long one has 200,000 different words.
+    texts = [(1, "B a, b"), (2, None), (3, "- !"), (4, " ".join(f"w{i}" for i in range(200_000)) + " w7")]
+    got = word_positions(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in got.where("doc_id < 4").collect()) == [("a", 1, 3, [1]), ("b", 1, 3, [0, 2])]
+    long = {r.term: r.positions for r in got.where("doc_id = 4 and doc_len = 200001").collect()}
+    assert len(long) == 200_000 and long["w7"] == [7, 200_000] and long["w199999"] == [199_999]

@@ -1,8 +1,10 @@
 """Tokenizer and raw field counter on edge-case strings."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from termloom.functions.text import clean_line, raw_length, token_count, tokens
+from termloom.functions.text import clean_line, raw_length, split_tokens, token_count, tokens
 
 CASES = [
     ("half-past(9),then;home", ["halfpast9thenhome"], 1),
@@ -52,3 +54,13 @@ def test_tokenizer_runs_once_in_the_plan(spark):
     plan = term_frequencies(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_tokens_of_arrow_batches_equal_the_expression(spark):
+    # Made-up texts.
+    texts = ["Stop-me 3.14 x", "", "Kİ Größe\x0bq", "-- !", "a", "b\tc\r\nd_e\x0cf", "中 a b", " end "]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string").select(F.lower("t").alias("low"), tokens("t").alias("w")).collect()
+    lowered = pa.array(["skipped"] + [r.low for r in rows]).slice(1)
+    found, count = split_tokens(lowered)
+    assert found.to_pylist() == [w for r in rows for w in r.w]
+    assert count.tolist() == [len(r.w) for r in rows]
