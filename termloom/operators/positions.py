@@ -7,14 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import split_tokens
+from termloom.sources.staging import stage
 
 NEAR = 5
 # Bytes of text whose tokens are sorted at once.
 _GROUP_BYTES = 4 << 20
+# Documents whose words are put in order at once.
+_GROUP_DOCUMENTS = 512
 _POSITIONS = "term string, doc_id bigint, doc_len bigint, positions array<bigint>"
 
 
@@ -48,33 +51,43 @@ def word_positions(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("text").isNotNull()).select("doc_id", F.lower("text")).mapInArrow(_place, _POSITIONS)
 
 
-def smallest_distance(a: Column, b: Column) -> Column:
-    """The smallest difference between a position in ``a`` and one in ``b``.
-
-    Merged in order, the closest two of different arrays are neighbours, so a
-    word that fills a long document costs a sort and no pairs.
-    """
-    both = F.array_sort(F.concat(F.transform(a, lambda p: F.struct(p.alias("at"), F.lit(0).alias("of"))),
-                                 F.transform(b, lambda p: F.struct(p.alias("at"), F.lit(1).alias("of")))))
-    # A lambda over one array sorts it once for both uses.
-    merged = F.transform(F.array(both), lambda m: F.zip_with(m, F.slice(m, 2, F.size(m)), lambda x, y: F.when(x["of"] != y["of"], y["at"] - x["at"])))
-    return F.array_min(F.get(merged, 0))
+def _neighbours(distance: int):
+    """Every two different words that stand at most so far apart, from ``(doc_id, words)`` rows of whole documents."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _GROUP_DOCUMENTS):
+                part = batch.slice(start, _GROUP_DOCUMENTS)
+                words = part.column(1).flatten()
+                code, places = words.field("code"), words.field("positions")
+                count = pc.list_value_length(places).to_numpy(zero_copy_only=False)
+                doc = np.repeat(np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column(1)).to_numpy(zero_copy_only=False)), count)
+                code, at = np.repeat(code.to_numpy(), count), places.flatten().to_numpy()
+                order = np.lexsort((at, doc))
+                doc, code, at = doc[order], code[order], at[order]
+                for step in range(1, len(at)):
+                    apart = at[step:] - at[:-step]
+                    close = (doc[step:] == doc[:-step]) & (apart <= distance)
+                    if not close.any():
+                        break
+                    i = np.flatnonzero(close & (code[step:] != code[:-step]))
+                    low, high = np.minimum(code[i], code[i + step]), np.maximum(code[i], code[i + step])
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(doc[i])), pa.array(low), pa.array(high), pa.array(apart[i].astype(np.int32))],
+                                                     ["doc_id", "low", "high", "distance"])
+    return find
 
 
 def words_within(positions: DataFrame, pairs: DataFrame, distance: int = NEAR) -> DataFrame:
     """``(word_a, word_b, doc_id, distance)``: documents in which two words stand at most so far apart, in either order.
 
-    ``positions`` is the stored table ``(term, doc_id, positions)``.  Each pair
-    starts from the rarer of its words, so its cost follows the shorter list.
+    ``positions`` is the stored table ``(term, doc_id, positions)``.  The words
+    asked for are put back in order document by document, and only those that
+    stand close together are looked up among the pairs.  The cost follows the
+    length of the documents, however many pairs share a common word.
     """
-    used = pairs.select(F.explode(F.array("word_a", "word_b")).alias("term")).distinct()
-    lists = positions.join(used, "term", "left_semi").select("term", "doc_id", "positions")
-    frequency = lists.groupBy("term").agg(F.count("*").alias("n"))
-    known = pairs.join(frequency.toDF("word_a", "n_a"), "word_a").join(frequency.toDF("word_b", "n_b"), "word_b")
-    rarer = F.col("n_a") <= F.col("n_b")
-    seeded = known.select("word_a", "word_b", F.when(rarer, F.col("word_a")).otherwise(F.col("word_b")).alias("term"),
-                          F.when(rarer, F.col("word_b")).otherwise(F.col("word_a")).alias("other"))
-    seeds = seeded.join(lists, "term").drop("term")
-    met = seeds.join(lists.toDF("other", "doc_id", "others"), ["other", "doc_id"])
-    found = met.select("word_a", "word_b", "doc_id", smallest_distance(F.col("positions"), F.col("others")).cast("int").alias("distance"))
-    return found.where(F.col("distance") <= distance)
+    asked = pairs.select(F.explode(F.array("word_a", "word_b")).alias("term")).distinct()
+    words = stage(asked.withColumn("code", F.monotonically_increasing_id()), "words")
+    coded = pairs.join(words.toDF("word_a", "a"), "word_a").join(words.toDF("word_b", "b"), "word_b").select(
+        "word_a", "word_b", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    placed = positions.where("doc_id is not null").join(words, "term").groupBy("doc_id").agg(F.collect_list(F.struct("code", "positions")).alias("words"))
+    close = placed.mapInArrow(_neighbours(distance), "doc_id bigint, low bigint, high bigint, distance int")
+    return close.join(stage(coded, "coded_pairs"), ["low", "high"]).groupBy("word_a", "word_b", "doc_id").agg(F.min("distance").alias("distance"))

@@ -159,3 +159,11 @@ def test_positions_of_a_very_long_document(spark):
     assert sorted(tuple(r) for r in got.where("doc_id < 4").collect()) == [("a", 1, 3, [1]), ("b", 1, 3, [0, 2])]
     long = {r.term: r.positions for r in got.where("doc_id = 4 and doc_len = 200001").collect()}
     assert len(long) == 200_000 and long["w7"] == [7, 200_000] and long["w199999"] == [199_999]
+
+
+def test_near_words_give_one_row_for_each_document(spark):
+    # Made-up positions: document 1 is stored twice, document 2 is long and full of both words.
+    rows = [("a", 1, [0, 9]), ("b", 1, [4])] * 2 + [("a", 2, list(range(0, 400_000, 2))), ("b", 2, list(range(1, 400_000, 2)))]
+    positions = spark.createDataFrame(rows, "term string, doc_id long, positions array<long>")
+    got = words_within(positions, spark.createDataFrame([("a", "b")], "word_a string, word_b string"))
+    assert sorted(tuple(r) for r in got.collect()) == [("a", "b", 1, 4), ("a", "b", 2, 1)]
