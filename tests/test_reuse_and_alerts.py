@@ -10,7 +10,7 @@ import pytest
 from termloom.operators.passages import shared_passages
 from termloom.operators.snippets import with_excerpts
 from termloom.sources.tables import MESSAGES_SCHEMA, read_parquet_stream
-from termloom.streaming.alerts import stage_alerts, staged_alerts
+from termloom.streaming.alerts import candidate_searches, stage_alerts, staged_alerts
 
 LINES = "path string, line_no long, text string"
 
@@ -94,3 +94,11 @@ def test_alerts_survive_restarts_and_count_copies_once(spark):
         want |= more
         assert Counter(map(tuple, staged_alerts(spark, f"{folder}/out").collect())) == Counter(want)
     assert {r.reason for r in spark.read.parquet(f"{folder}/out/rejects").collect()} == {"bad_id", "null_value"}
+
+
+def test_few_searches_that_lack_a_word_are_compared(spark):
+    # Made-up searches that all wait under the same word.
+    waiting = spark.createDataFrame([("w", ["w", f"x{i}", f"y{i}"]) for i in range(2000)], "word string, search array<string>")
+    worded = spark.createDataFrame([(0, 1, ["w", "x7", "y7", "y8"])], "msg_partition int, msg_offset long, words array<string>")
+    found = [r.search for r in candidate_searches(worded, waiting).collect()]
+    assert ["w", "x7", "y7"] in found and len(found) < 20
