@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from termloom.plans import streams
 from termloom.sources.tables import MESSAGES_SCHEMA, read_parquet_stream
@@ -206,3 +207,16 @@ def test_a_named_stream_folder_lets_a_job_go_on(spark):
     finally:
         spark.conf.unset("spark.termloom.streams.dir")
     assert first == 4 and lists == {"to": 1, "be": 2, "or": 1, "not": 1, "quick": 1}
+
+
+def test_closed_windows_hold_one_entry_for_each_document(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up documents; the last one's window stays open.
+    docs = spark.createDataFrame([(1, "b a b"), (2, "a"), (3, None), (4, "!"), (500, "later")], "doc_id long, text string")
+    docs.write.parquet(f"{folder}/in")
+    stream = read_parquet_stream(spark, f"{folder}/in", docs.schema)
+    A.event_time_documents(stream, f"{folder}/out", f"{folder}/ck", F.timestamp_seconds("doc_id"))
+    closed = spark.read.parquet(f"{folder}/out")
+    assert sorted(r.doc_id for r in closed.collect()) == [1, 2]
+    got = A.counted_postings(closed).select("term", "doc_id", "tf", "doc_len").collect()
+    assert sorted(map(tuple, got)) == [("a", 1, 1, 3), ("a", 2, 1, 1), ("b", 1, 2, 3)]
