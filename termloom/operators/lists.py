@@ -1,10 +1,10 @@
 """Postings to posting lists.
 
-Lists are built in two aggregation levels.  First each ``(term, block)``
-collects and sorts its postings, where a block is a range of the sort key;
-then each term concatenates its already sorted blocks in block order.  A term
-found in most documents is therefore sorted by many tasks in parallel, and the
-final step only concatenates.  Gap encoding runs inside the row afterwards.
+Postings are shuffled once, by term and as flat rows.  Where they arrive, each
+``(term, block)`` collects and sorts its postings, where a block is a range of
+the sort key; then each term concatenates its already sorted blocks in block
+order.  Sort keys are computed on arrival, so they never travel.  Gap encoding
+runs inside the row afterwards.
 
 Flat forms (:func:`flat_gap_postings`) avoid one-row-per-term arrays
 altogether, for terms too large to hold as a single value.
@@ -42,7 +42,8 @@ def sorted_lists(
 
     ``block`` must be monotone in the sort order of ``element``.
     """
-    parts = postings.groupBy(*keys, block.alias("_blk")).agg(
+    # Dealt out by the keys alone, which serves both aggregations.
+    parts = postings.repartition(*keys).groupBy(*keys, block.alias("_blk")).agg(
         F.sort_array(F.collect_list(element)).alias("_part")
     )
     whole = parts.groupBy(*keys).agg(

@@ -18,6 +18,12 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("build", [L.gap_encoded_lists, L.string_order_lists, L.index_entries])
+def test_postings_are_shuffled_once(spark, build):
+    plan = plan_of(build(spark.createDataFrame([("a", 10, 1, 2), ("a", 9, 1, 1)], POSTINGS)))
+    assert plan.count("Exchange") == 1
+
+
 def test_only_the_rarest_shingles_look_for_near_copies(spark):
     common = list(range(100))
     rows = [(i, sorted([*common, *range(1000 * i, 1000 * i + 30)]), 130) for i in range(1, 60)]
