@@ -8,7 +8,7 @@ import pytest
 from compare import data_dir
 from termloom.operators import duplicates as D
 from termloom.operators import lists as L
-from termloom.operators import search
+from termloom.operators import passages, search
 from termloom.plans import corpus, retrieval, vocabulary
 
 POSTINGS = "term string, doc_id long, tf long, doc_len long"
@@ -29,3 +29,18 @@ def test_only_the_rarest_shingles_look_for_near_copies(spark):
     rows = [(i, sorted([*common, *range(1000 * i, 1000 * i + 30)]), 130) for i in range(1, 60)]
     for r in D._prefixes(spark.createDataFrame(rows, "doc_id long, shingles array<long>, k long")).collect():
         assert len(r.prefix) == 130 - 104 + 1 and not np.intersect1d(r.prefix, common).size
+
+
+def test_ten_tokens_travel_as_numbers(spark):
+    rows = [(path, i, f"w{i} x{i} y{i} z{i}") for path in "ab" for i in range(9)]
+    grams = []
+
+    def seen(marks, runs=passages._runs):
+        grams.append(plan_of(marks))
+        return runs(marks)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(passages, "_runs", seen)
+        found = passages.shared_passages(spark.createDataFrame(rows, "path string, line_no long, text string")).collect()
+    assert sorted(map(tuple, found)) == [("a", 0, 36, 0, 8, "b"), ("b", 0, 36, 0, 8, "a")]
+    assert grams[0].count("Exchange") == 1 and "path" not in grams[0].split("FileScan")[0]
