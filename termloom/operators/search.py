@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from termloom.sources.staging import stage
 
 TOP_K = 10
+# Pairs of a document and a query that one task may have to score.
+PAIRS_PER_TASK = 1 << 19
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -26,15 +28,19 @@ def query_terms(queries: DataFrame) -> DataFrame:
 SCORE_UNITS = 1e12
 
 
-def bm25_top_k(weights: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
+def bm25_top_k(weights: DataFrame, queries: DataFrame, k: int = TOP_K, n_docs: int | None = None) -> DataFrame:
     """``(item_id, rank, doc_id, score)``: the k best documents per query by summed weight.
 
     Ties fall to the smaller doc_id.  Postings are dealt out by document, and
     the staged query terms are small enough to meet them there, so scores are
-    summed in place and only the k best of each query leave a task.
+    summed in place and only the k best of each query leave a task.  A common
+    word makes every document a match of every query; given the number of
+    documents, ``n_docs``, there are so many tasks that none scores more pairs
+    than fit its memory, however large the collection.
     """
     terms = stage(query_terms(queries), "query_terms")
-    hits = weights.select("term", "doc_id", "weight").repartition("doc_id").join(terms, on="term")
+    tasks = [] if n_docs is None else [n_docs * terms.select("item_id").distinct().count() // PAIRS_PER_TASK + 1]
+    hits = weights.select("term", "doc_id", "weight").repartition(*tasks, "doc_id").join(terms, on="term")
     scored = hits.groupBy("item_id", "doc_id").agg(
         F.sum(F.floor(F.col("weight") * SCORE_UNITS)).alias("units")
     )

@@ -24,6 +24,15 @@ def test_postings_are_shuffled_once(spark, build):
     assert plan.count("Exchange") == 1
 
 
+def test_tasks_that_score_documents_grow_with_the_collection(spark, monkeypatch):
+    monkeypatch.setattr(search, "PAIRS_PER_TASK", 10)
+    weights = spark.createDataFrame([("a", i, 1.0) for i in range(100)], "term string, doc_id long, weight double")
+    queries = spark.createDataFrame([(1, ["a"]), (2, ["a", "b"])], "item_id long, tokens array<string>")
+    best = search.bm25_top_k(weights, queries, k=2, n_docs=100)
+    assert re.search(r"hashpartitioning\(doc_id#\d+L, 21\)", plan_of(best))
+    assert sorted((r.item_id, r.rank, r.doc_id) for r in best.collect()) == [(1, 1, 0), (1, 2, 1), (2, 1, 0), (2, 2, 1)]
+
+
 def test_only_the_rarest_shingles_look_for_near_copies(spark):
     common = list(range(100))
     rows = [(i, sorted([*common, *range(1000 * i, 1000 * i + 30)]), 130) for i in range(1, 60)]
