@@ -33,6 +33,13 @@ def test_tasks_that_score_documents_grow_with_the_collection(spark, monkeypatch)
     assert sorted((r.item_id, r.rank, r.doc_id) for r in best.collect()) == [(1, 1, 0), (1, 2, 1), (2, 1, 0), (2, 2, 1)]
 
 
+def test_bigrams_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "BIGRAM_DOCS_PER_TASK", 1)
+    plan = plan_of(retrieval.frequent_bigrams(spark, data_dir("sf0.001")))
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(term#\d+, (\d+)\)", plan)]
+    assert len(tasks) == 1 and tasks[0] > 50
+
+
 def test_only_the_rarest_shingles_look_for_near_copies(spark):
     common = list(range(100))
     rows = [(i, sorted([*common, *range(1000 * i, 1000 * i + 30)]), 130) for i in range(1, 60)]
