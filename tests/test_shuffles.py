@@ -47,6 +47,10 @@ def test_only_the_rarest_shingles_look_for_near_copies(spark):
         assert len(r.prefix) == 130 - 104 + 1 and not np.intersect1d(r.prefix, common).size
 
 
+def test_corpus_postings_meet_their_term_once(spark):
+    assert len(re.findall(r"Exchange hashpartitioning\(term", plan_of(corpus.corpus_posting_lists(spark, data_dir("sf0.001"))))) == 1
+
+
 def test_ten_tokens_travel_as_numbers(spark):
     rows = [(path, i, f"w{i} x{i} y{i} z{i}") for path in "ab" for i in range(9)]
     grams = []
