@@ -77,9 +77,14 @@ def write_index(lists: DataFrame, path: str) -> None:
 
 
 def lookup(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(term, doc_freq, postings)`` for each distinct term asked for; an unknown term has an empty list."""
+    """``(term, doc_freq, postings)`` for each distinct term asked for; an unknown term has an empty list.
+
+    The staged terms go to where the index is read, so only lists asked for leave it.
+    """
     nothing = F.array().cast(index.schema["postings"].dataType)
-    found = terms.select("term").distinct().join(index.select("term", "postings"), on="term", how="left")
+    asked = stage(terms.select("term").distinct(), "asked_terms")
+    hits = index.select("term", "postings").join(asked, on="term")
+    found = asked.join(hits, on="term", how="left")
     postings = F.coalesce("postings", nothing)
     return found.select("term", F.size(postings).cast("bigint").alias("doc_freq"), postings.alias("postings"))
 

@@ -64,3 +64,16 @@ def test_ten_tokens_travel_as_numbers(spark):
         found = passages.shared_passages(spark.createDataFrame(rows, "path string, line_no long, text string")).collect()
     assert sorted(map(tuple, found)) == [("a", 0, 36, 0, 8, "b"), ("b", 0, 36, 0, 8, "a")]
     assert grams[0].count("Exchange") == 1 and "path" not in grams[0].split("FileScan")[0]
+
+
+def test_a_lookup_moves_only_the_lists_asked_for(spark, tmp_path):
+    lists = [(f"t{i}", [(i, 1, i)]) for i in range(5000)]
+    spark.createDataFrame(lists, "term string, postings array<struct<gap:long,tf:long,doc_len:long>>").write.parquet(str(tmp_path / "index"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        found = vocabulary.lookup(spark.read.parquet(str(tmp_path / "index")), spark.createDataFrame([("t7",), ("none",), ("t7",)], "term string"))
+        assert "BroadcastHashJoin" in plan_of(found)
+        assert sorted((r.term, r.doc_freq) for r in found.collect()) == [("none", 0), ("t7", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
