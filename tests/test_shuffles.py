@@ -47,6 +47,13 @@ def test_only_the_rarest_shingles_look_for_near_copies(spark):
         assert len(r.prefix) == 130 - 104 + 1 and not np.intersect1d(r.prefix, common).size
 
 
+def test_copies_are_told_by_fingerprints_alone(spark):
+    sets = spark.createDataFrame([(3, [1, 2], 2), (1, [1, 2], 2), (2, [5], 1)], "doc_id long, shingles array<long>, k long")
+    reps, members = D._collapse_copies(sets)
+    assert "Exchange" not in plan_of(reps) and sorted(map(tuple, reps.collect())) == [(1, 2), (2, 1)]
+    assert sorted(map(tuple, members.collect())) == [(1, 1, 2), (2, 2, 1), (3, 1, 2)]
+
+
 def test_corpus_postings_meet_their_term_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(term", plan_of(corpus.corpus_posting_lists(spark, data_dir("sf0.001"))))) == 1
 
