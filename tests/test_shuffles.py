@@ -81,6 +81,12 @@ def test_corpus_postings_meet_their_term_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(term", plan_of(corpus.corpus_posting_lists(spark, data_dir("sf0.001"))))) == 1
 
 
+def test_corpus_lines_meet_their_ids_before_they_are_tokenized(spark):
+    plan = plan_of(corpus.corpus_posting_lists(spark, data_dir("sf0.001")))
+    assert plan.index("Generate") < plan.index("Join")
+    assert "Generate" not in plan[plan.index("Join"):]
+
+
 def test_ten_tokens_travel_as_numbers(spark):
     rows = [(path, i, f"w{i} x{i} y{i} z{i}") for path in "ab" for i in range(9)]
     grams = []
