@@ -10,6 +10,7 @@ from termloom.operators import duplicates as D
 from termloom.operators import lists as L
 from termloom.operators import passages, search
 from termloom.plans import corpus, retrieval, vocabulary
+from termloom.sources.tuples import accepted_tuples
 
 POSTINGS = "term string, doc_id long, tf long, doc_len long"
 
@@ -87,6 +88,13 @@ def test_corpus_lines_meet_their_ids_before_they_are_tokenized(spark):
     assert "Generate" not in plan[plan.index("Join"):]
 
 
+def test_posting_tuples_are_split_once(spark):
+    lines = spark.createDataFrame([("(a,1,2,3)",), ("(b,+4,5,6,7)\r",), ("(c,1,2)",), ("(,1,2,3)",), ("(d,x,2,3)",), (None,)], "value string")
+    found = accepted_tuples(lines)
+    assert plan_of(found).count("split(") == 1
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 2, 3), ("b", 4, 5, 6)]
+
+
 def test_ten_tokens_travel_as_numbers(spark):
     rows = [(path, i, f"w{i} x{i} y{i} z{i}") for path in "ab" for i in range(9)]
     grams = []
