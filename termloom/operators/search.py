@@ -16,6 +16,10 @@ from termloom.sources.staging import stage
 TOP_K = 10
 # Pairs of a document and a query that one task may have to score.
 PAIRS_PER_TASK = 1 << 19
+# Documents whose postings one task deals out to the tasks that score them.
+DOCS_PER_TASK = 4096
+# A shuffle to more partitions than this holds and sorts a task's rows in memory first.
+UNSORTED_PARTITIONS = 200
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -28,6 +32,11 @@ def query_terms(queries: DataFrame) -> DataFrame:
 SCORE_UNITS = 1e12
 
 
+def spread_postings(postings: DataFrame, n_docs: int) -> DataFrame:
+    """Postings in parts of bounded size, so that a later shuffle to any number of tasks holds few of them in memory."""
+    return postings.repartition(min(n_docs // DOCS_PER_TASK + 1, UNSORTED_PARTITIONS), "doc_id")
+
+
 def bm25_top_k(weights: DataFrame, queries: DataFrame, k: int = TOP_K, n_docs: int | None = None) -> DataFrame:
     """``(item_id, rank, doc_id, score)``: the k best documents per query by summed weight.
 

@@ -34,6 +34,15 @@ def test_tasks_that_score_documents_grow_with_the_collection(spark, monkeypatch)
     assert sorted((r.item_id, r.rank, r.doc_id) for r in best.collect()) == [(1, 1, 0), (1, 2, 1), (2, 1, 0), (2, 2, 1)]
 
 
+def test_searched_postings_are_scored_from_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(search, "DOCS_PER_TASK", 10)
+    monkeypatch.setattr(search, "UNSORTED_PARTITIONS", 13)
+    monkeypatch.setattr(search, "PAIRS_PER_TASK", 100)
+    plan = plan_of(retrieval.bm25_search_benchmark(spark, data_dir("sf0.001")))
+    scored, parts = [int(n) for n in re.findall(r"Exchange hashpartitioning\(doc_id#\d+L, (\d+)\)", plan)]
+    assert parts == 13 and scored > 13
+
+
 def test_bigrams_are_dealt_out_before_they_are_counted(spark, monkeypatch):
     monkeypatch.setattr(retrieval, "BIGRAM_DOCS_PER_TASK", 1)
     plan = plan_of(retrieval.frequent_bigrams(spark, data_dir("sf0.001")))
