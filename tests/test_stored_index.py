@@ -1,6 +1,7 @@
 """Stored forms of the index against plain Python on small made-up inputs."""
 
 import datetime as dt
+import math
 import os
 import random
 import re
@@ -9,13 +10,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.functions.encoding import gap_encode
 from termloom.operators.blocks import blocks_between, compressed_blocks, decode_numbers, decompressed, encode_numbers, postings_between, write_blocks
 from termloom.operators.lists import posting_lists
 from termloom.operators.periods import daily_summaries, period_statistics
 from termloom.operators.positions import word_positions, words_within
-from termloom.operators.similar import document_vectors, most_similar
+from termloom.operators.similar import document_vectors, most_similar, numbered_terms, tf_idf_document_vectors
 from termloom.operators.term_shards import balanced_ranges, write_shards
 from termloom.operators.wildcards import expand, write_grams
 from termloom.streaming.segments import add_day, read_segments, segments
@@ -167,3 +169,23 @@ def test_near_words_give_one_row_for_each_document(spark):
     positions = spark.createDataFrame(rows, "term string, doc_id long, positions array<long>")
     got = words_within(positions, spark.createDataFrame([("a", "b")], "word_a string, word_b string"))
     assert sorted(tuple(r) for r in got.collect()) == [("a", "b", 1, 4), ("a", "b", 2, 1)]
+
+
+def test_similar_documents_compare_compact_vectors(spark):
+    texts = {d: {f"w{(d * d + 7 * i) % 41}": i % 3 + 1 for i in range(9)} for d in range(40)}
+    texts[40] = texts[3]
+    rows = [(t, d, tf) for d, words in texts.items() for t, tf in words.items()]
+    postings = spark.createDataFrame(rows, "term string, doc_id long, tf long")
+    terms = numbered_terms(postings)
+    numbers = [r.number for r in terms.collect()]
+    assert len(set(numbers)) == len({t for t, _, _ in rows}) and min(numbers) >= 0
+    vectors = tf_idf_document_vectors(postings, terms, F.lit(len(texts)), len(texts))
+    assert [f.dataType.simpleString() for f in vectors.schema] == ["bigint", "array<int>", "array<float>"]
+
+    df = {t: sum(t in words for words in texts.values()) for t, _, _ in rows}
+    weights = {d: {t: tf * math.log(len(texts) / df[t]) for t, tf in words.items()} for d, words in texts.items()}
+    norm = {d: math.sqrt(sum(w * w for w in v.values())) for d, v in weights.items()}
+    for r in most_similar(vectors, k=5, sample=vectors).collect():
+        a, b = weights[r.doc_id], weights[r.similar_id]
+        assert r.similarity == pytest.approx(sum(a[t] * b[t] for t in a.keys() & b.keys()) / norm[r.doc_id] / norm[r.similar_id], rel=1e-6)
+        assert r.doc_id != 40 or r.rank > 1 or r.similarity == pytest.approx(1, rel=1e-6)
