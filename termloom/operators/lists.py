@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from termloom.functions.encoding import gap_encode
 from termloom.operators.ordered import previous_value
+from termloom.sources.tables import deal_out
 
 # Doc ids per block of the first aggregation level and of blocked lists.
 DEFAULT_BLOCK_SIZE = 1 << 16
+# Postings that one task may have to sort, when their number is known.
+POSTINGS_PER_TASK = 1 << 22
 # Leading characters of the decimal doc_id that form a block in string order.
 STRING_BLOCK_PREFIX = 4
 
@@ -37,13 +40,16 @@ def sorted_lists(
     element: Column,
     block: Column,
     out: str = "postings",
+    n_postings: int | None = None,
 ) -> DataFrame:
     """Group ``postings`` by ``keys`` into arrays of ``element`` sorted ascending.
 
-    ``block`` must be monotone in the sort order of ``element``.
+    ``block`` must be monotone in the sort order of ``element``.  Given the
+    number of postings, ``n_postings``, there are so many tasks that none has
+    to spill what it sorts, however large the index.
     """
     # Dealt out by the keys alone, which serves both aggregations.
-    parts = postings.repartition(*keys).groupBy(*keys, block.alias("_blk")).agg(
+    parts = deal_out(postings, keys, n_postings, POSTINGS_PER_TASK).groupBy(*keys, block.alias("_blk")).agg(
         F.sort_array(F.collect_list(element)).alias("_part")
     )
     whole = parts.groupBy(*keys).agg(
@@ -60,30 +66,32 @@ def posting_lists(
     postings: DataFrame,
     keys: tuple[str, ...] = ("term",),
     block_size: int = DEFAULT_BLOCK_SIZE,
+    n_postings: int | None = None,
 ) -> DataFrame:
     """``(*keys, postings array<struct<doc_id, tf, doc_len>>)`` ascending by (doc_id, tf, doc_len).
 
     Every input row is kept, so repeated postings stay repeated.
     """
-    return sorted_lists(postings, list(keys), _posting(), numeric_block(block_size))
+    return sorted_lists(postings, list(keys), _posting(), numeric_block(block_size), n_postings=n_postings)
 
 
 def gap_encoded_lists(
     postings: DataFrame,
     keys: tuple[str, ...] = ("term",),
     block_size: int = DEFAULT_BLOCK_SIZE,
+    n_postings: int | None = None,
 ) -> DataFrame:
     """``(*keys, postings array<struct<gap, tf, doc_len>>)``, numeric doc_id order, first gap from 0."""
-    lists = posting_lists(postings, keys, block_size)
+    lists = posting_lists(postings, keys, block_size, n_postings)
     return lists.select(*keys, gap_encode("postings").alias("postings"))
 
 
-def string_order_lists(postings: DataFrame, keys: tuple[str, ...] = ("term",)) -> DataFrame:
+def string_order_lists(postings: DataFrame, keys: tuple[str, ...] = ("term",), n_postings: int | None = None) -> DataFrame:
     """Lists sorted by the decimal text of doc_id (``"10" < "9"``), then tf and doc_len, gap-encoded in that order."""
     key = F.col("doc_id").cast("string")
     element = _posting(key)
     block = F.substring(key, 1, STRING_BLOCK_PREFIX)
-    lists = sorted_lists(postings, list(keys), element, block, out="_sorted")
+    lists = sorted_lists(postings, list(keys), element, block, out="_sorted", n_postings=n_postings)
     lists = lists.select(
         *keys,
         F.transform(

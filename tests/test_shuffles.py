@@ -43,6 +43,14 @@ def test_searched_postings_are_scored_from_parts_of_bounded_size(spark, monkeypa
     assert parts == 13 and scored > 13
 
 
+def test_tasks_that_sort_postings_grow_with_the_index(spark, monkeypatch):
+    monkeypatch.setattr(L, "POSTINGS_PER_TASK", 10)
+    postings = spark.createDataFrame([(f"t{i % 7}", i, 1, 1) for i in range(300)], POSTINGS)
+    lists = L.gap_encoded_lists(postings, n_postings=300)
+    assert re.search(r"hashpartitioning\(term#\d+, 31\)", plan_of(lists))
+    assert sorted((r.term, len(r.postings)) for r in lists.collect()) == sorted((f"t{i}", len(range(i, 300, 7))) for i in range(7))
+
+
 def test_bigrams_are_dealt_out_before_they_are_counted(spark, monkeypatch):
     monkeypatch.setattr(retrieval, "BIGRAM_DOCS_PER_TASK", 1)
     plan = plan_of(retrieval.frequent_bigrams(spark, data_dir("sf0.001")))
